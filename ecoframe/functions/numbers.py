@@ -9,6 +9,7 @@ from pyspark.sql.types import DecimalType
 from ecoframe.functions.text import col_
 
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+PLAIN_NUMBER_PATTERN = r"^-?([0-9]+\.?[0-9]*|\.[0-9]+)$"
 
 
 def decimal_comma(c: str | Column) -> Column:
@@ -25,9 +26,9 @@ def try_decimal(c: str | Column, precision: int, scale: int) -> Column:
 
 
 def plain_number(c: str | Column) -> Column:
-    """Plain decimal text (point separator, optional sign) as a double, else NULL."""
+    """Plain decimal text (point separator, optional minus) as a double, else NULL."""
     c = col_(c)
-    return F.when(c.rlike(r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)\s*$"), c.try_cast("double"))
+    return F.when(c.rlike(PLAIN_NUMBER_PATTERN), c.try_cast("double"))
 
 
 def is_integer_text(c: str | Column) -> Column:

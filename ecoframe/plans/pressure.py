@@ -111,3 +111,44 @@ def pressure_vs_reported_impacts(spark: SparkSession, root: str) -> DataFrame:
         F.coalesce("N_POLLUTION_CODES", zero).alias("N_POLLUTION_CODES"),
         F.coalesce("N_HIGH_NEGATIVE", zero).alias("N_HIGH_NEGATIVE"),
     )
+
+
+# ---------------------------------------------------------------- reference SQL
+
+PRESSURE_INDEX_HABITATS_SQL = PRESSURE_INDEX_SQL.format(dataset=HABITAT_SITES)
+PRESSURE_INDEX_BIRDS_SQL = PRESSURE_INDEX_SQL.format(dataset=BIRD_AREAS)
+
+MOST_PRESSURED_HABITAT_SITES_SQL = f"""
+SELECT SITECODE, NAZEV, TLAK_INDEX, CAST(RANK AS INTEGER) AS RANK FROM (
+  SELECT SITECODE, NAZEV, TLAK_INDEX,
+         row_number() OVER (ORDER BY TLAK_INDEX DESC, SITECODE, NAZEV) AS RANK
+  FROM ({PRESSURE_INDEX_HABITATS_SQL}) i
+  WHERE TLAK_INDEX IS NOT NULL
+) r WHERE RANK <= 10
+ORDER BY RANK
+"""
+
+OVERLAY_UNMATCHED_SITES_SQL = """
+SELECT dataset, SITECODE, count(*) AS N_ROWS
+FROM site_overlays o
+WHERE NOT EXISTS (SELECT 1 FROM natura_sites s
+                  WHERE upper(trim(s.SITECODE)) = upper(trim(o.SITECODE)))
+GROUP BY dataset, SITECODE
+"""
+
+
+def _pressure_vs_reported_sql() -> str:
+    from ecoframe.plans.impacts import IMPACT_CLEAN_SQL
+
+    return f"""
+WITH i AS ({PRESSURE_INDEX_HABITATS_SQL}), c AS ({IMPACT_CLEAN_SQL})
+SELECT i.SITECODE, i.NAZEV, i.TLAK_INDEX,
+       count(DISTINCT c.IMPACTCODE) AS N_IMPACT_CODES,
+       count(DISTINCT CASE WHEN c.L1_CODE = 'H' THEN c.IMPACTCODE END) AS N_POLLUTION_CODES,
+       count(DISTINCT CASE WHEN c.IMPACT_TYPE = 'N' AND c.INTENSITY = 'HIGH' THEN c.IMPACTCODE END) AS N_HIGH_NEGATIVE
+FROM i LEFT JOIN c ON c.SITECODE = upper(trim(i.SITECODE))
+GROUP BY i.SITECODE, i.NAZEV, i.ROZL, i.TLAK_INDEX
+"""
+
+
+PRESSURE_VS_REPORTED_IMPACTS_SQL = _pressure_vs_reported_sql()

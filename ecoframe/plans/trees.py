@@ -160,3 +160,69 @@ def register_listing_reconcile(spark: SparkSession, root: str) -> DataFrame:
         F.upper("kod").alias("KOD")
     )
     return labelled_difference(register, listing, "KOD", ("REGISTER_ONLY", "LISTING_ONLY"))
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB SQL over the input tables stating what the jobs above return.
+
+
+def _grid_sql(axis: str) -> str:
+    block = r"regexp_extract(Souradnice, '\{X:[^}]*\}', 0)"
+    return (
+        f"TRY_CAST(replace(NULLIF(regexp_extract({block}, '{axis}:([0-9]+,[0-9]+)', 1), ''), ',', '.') AS DOUBLE)"
+    )
+
+
+def _register_select() -> str:
+    cols = []
+    for src, dst in REGISTER_COLUMNS:
+        v = f"upper(trim({src}))"
+        if dst == "DATUM_VYHLASENI_EDIT":
+            v = f"CASE WHEN {v} = '' THEN '{UNKNOWN_DATE}' ELSE {v} END"
+        cols.append(f"{v} AS {dst}")
+    cols += [f"{_grid_sql('X')} AS LONGITUDE_KROVAK", f"{_grid_sql('Y')} AS LATITUDE_KROVAK"]
+    return ",\n       ".join(cols)
+
+
+TREES_SJTSK_SQL = f"""
+SELECT {_register_select()}
+FROM tree_register
+WHERE Kod IS DISTINCT FROM '{FOOTER}'
+"""
+
+MUNICIPALITIES_GPS_SQL = """
+SELECT t.OBEC_S_ROZSIRENOU_PUSOBNOSTI, t.OBEC, t.OKRES, t.KRAJ, g.LAT_OBEC, g.LONG_OBEC
+FROM municipality_trees t JOIN municipality_gps g ON t.STROMY_KEY = g.GPS_KEY
+"""
+
+REGISTER_MISSING_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{c}' AS COLUMN_NAME, count_if({c} IS NULL) AS N_NULL,
+       count_if(trim({c}) = '') AS N_EMPTY, count_if(trim({c}) <> '') AS N_FILLED
+FROM tree_register WHERE Kod IS DISTINCT FROM '{FOOTER}'"""
+    for c in TREE_REGISTER_COLUMNS
+)
+
+COORDINATE_CONSERVATION_SQL = f"""
+SELECT count(*) AS N_OBJECTS,
+       count_if(SOURADNICE IS NULL OR SOURADNICE = '') AS N_SOURADNICE_EMPTY,
+       count_if(starts_with(SOURADNICE, '{{X:, Y:}}')) AS N_FIRST_BLOCK_EMPTY,
+       count_if(LONGITUDE_KROVAK IS NULL OR LATITUDE_KROVAK IS NULL) AS N_GRID_MISSING,
+       count_if(LONGITUDE_KROVAK IS NULL OR LATITUDE_KROVAK IS NULL) AS N_WGS84_MISSING
+FROM ({TREES_SJTSK_SQL}) t
+"""
+
+TREES_BY_REGION_SQL = f"""
+SELECT KRAJ, OKRES, count(*) AS N_OBJECTS,
+       coalesce(sum(CASE WHEN regexp_full_match(POCET_SKUTECNY, '[+-]?[0-9]+')
+                         THEN CAST(POCET_SKUTECNY AS BIGINT) END), 0) AS N_TREES,
+       count_if(TYP_OBJEKTU IS DISTINCT FROM '{SINGLE_TREE}') AS N_GROUPS
+FROM ({TREES_SJTSK_SQL}) t GROUP BY KRAJ, OKRES
+"""
+
+REGISTER_MUNICIPALITY_RECONCILE_SQL = f"""
+SELECT OBEC_S_ROZSIRENOU_PUSOBNOSTI, count(*) AS N_OBJECTS
+FROM ({TREES_SJTSK_SQL}) t
+WHERE NOT EXISTS (SELECT 1 FROM ({MUNICIPALITIES_GPS_SQL}) m
+                  WHERE m.OBEC_S_ROZSIRENOU_PUSOBNOSTI = t.OBEC_S_ROZSIRENOU_PUSOBNOSTI)
+GROUP BY OBEC_S_ROZSIRENOU_PUSOBNOSTI
+"""
