@@ -134,13 +134,13 @@ def reproject_krovak(
     x, y = F.col(southing).cast("double"), F.col(westing).cast("double")
 
     out = _stage(df, {
-        p + "r": F.sqrt(x * x + y * y),
+        p + "r": F.nullif(F.sqrt(x * x + y * y), F.lit(0.0)),
         p + "d": F.atan2(y, x) / F.lit(n),
     })
     tan_p = math.tan(math.pi / 4 + projection.lat_p / 2)
     out = _stage(out, {
         p + "t": F.lit(2.0) * (
-            F.atan(F.pow(F.lit(r0) / F.col(p + "r"), F.lit(1.0 / n)) * F.lit(tan_p))
+            F.atan(F.pow(F.try_divide(F.lit(r0), F.col(p + "r")), F.lit(1.0 / n)) * F.lit(tan_p))
             - F.lit(math.pi / 4)
         ),
     })
@@ -149,7 +149,7 @@ def reproject_krovak(
     out = _stage(out, {p + "u": F.asin(F.lit(ca) * F.sin(t) - F.lit(sa) * F.cos(t) * F.cos(d))})
     u = F.col(p + "u")
     out = _stage(out, {
-        p + "v": F.asin(F.cos(t) * F.sin(d) / F.cos(u)),
+        p + "v": F.asin(F.try_divide(F.cos(t) * F.sin(d), F.cos(u))),
         p + "q": F.lit(t0 ** (-1.0 / b)) * F.pow(F.tan(u / 2 + F.lit(math.pi / 4)), F.lit(1.0 / b)),
         p + "phi": u,
     })
@@ -205,21 +205,3 @@ def reproject_krovak(
         long_col: finite(F.degrees(F.col(p + "lon"))),
     })
     return out.drop(*[c for c in out.columns if c.startswith(p)])
-
-
-def krovak_to_bessel_reference(x: float, y: float, iterations: int = 5) -> tuple[float, float]:
-    """Plain-Python inverse Krovak on Bessel 1841, in degrees, for checks."""
-    k = Krovak()
-    d = k.derived()
-    e, b, t0, n, r0 = d["e"], d["B"], d["t0"], d["n"], d["r0"]
-    r = math.hypot(x, y)
-    dd = math.atan2(y, x) / n
-    t = 2 * (math.atan((r0 / r) ** (1 / n) * math.tan(math.pi / 4 + k.lat_p / 2)) - math.pi / 4)
-    u = math.asin(math.cos(k.alpha_c) * math.sin(t) - math.sin(k.alpha_c) * math.cos(t) * math.cos(dd))
-    v = math.asin(math.cos(t) * math.sin(dd) / math.cos(u))
-    phi = u
-    for _ in range(iterations):
-        sp = math.sin(phi)
-        phi = 2 * (math.atan(t0 ** (-1 / b) * math.tan(u / 2 + math.pi / 4) ** (1 / b)
-                             * ((1 + e * sp) / (1 - e * sp)) ** (e / 2)) - math.pi / 4)
-    return math.degrees(phi), math.degrees(k.lon_0 - v / b)

@@ -288,11 +288,11 @@ def duplicate_listing_records(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def missing_detail_pages(spark: SparkSession, root: str) -> DataFrame:
-    """Listed records whose detail page was never fetched or only failed."""
-    listing, detail = taxa_inputs(spark, root)
-    pairs = listing_records_df(listing).select("kod", "id").distinct()
-    fetched = detail.groupBy(F.col("id").alias("__id")).agg(
+def missing_detail_pages_df(listing_pages: DataFrame, detail_pages: DataFrame) -> DataFrame:
+    """Distinct listed (kod, id) with no fetched page (NOT_FETCHED) or only
+    failed fetches (FAILED)."""
+    pairs = listing_records_df(listing_pages).select("kod", "id").distinct()
+    fetched = detail_pages.groupBy(F.col("id").alias("__id")).agg(
         F.max(F.col("html").isNotNull()).alias("__ok")
     )
     j = pairs.join(fetched, pairs["id"] == fetched["__id"], "left")
@@ -300,6 +300,11 @@ def missing_detail_pages(spark: SparkSession, root: str) -> DataFrame:
     return j.select("kod", "id", reason.alias("REASON")).filter(F.col("REASON").isNotNull())
 
 
+def missing_detail_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Listed records whose detail page was never fetched or only failed."""
+    return missing_detail_pages_df(*taxa_inputs(spark, root))
+
+
 def taxa_missing_profile(spark: SparkSession, root: str) -> DataFrame:
     """Rows of the clean taxa table with NEUVEDENO names, counts or both."""
     t = taxa_clean_df(taxa_full_df(*taxa_inputs(spark, root)))

@@ -62,11 +62,9 @@ def create_table(df: DataFrame, name: str) -> DataFrame:
     spark = df.sparkSession
     if spark.catalog.tableExists(name):
         raise FileExistsError(f"table {name} already exists")
-    (
-        df.write.mode("errorifexists")
-        .option("path", table_location(spark, name))
-        .saveAsTable(name)
-    )
+    # A fresh folder per creation: files of a dropped table are never reused.
+    location = f"{table_location(spark, name)}-{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").option("path", location).saveAsTable(name)
     return spark.table(name)
 
 
