@@ -80,11 +80,22 @@ def _text_in_order(node: _Node) -> str:
     return "".join(out)
 
 
+class _Done(Exception):
+    """Raised to stop parsing once the selected element is complete."""
+
+
 class _TreeBuilder(HTMLParser):
-    def __init__(self) -> None:
+    """Builds a light element tree; stops at the end of the element that the
+    selection needs (the first matching form, or the first top-level matching
+    table), so the rest of a long page is never parsed."""
+
+    def __init__(self, table_class: str, form_name: str | None) -> None:
         super().__init__(convert_charrefs=True)
         self.root = _Node("#document", {}, None)
         self.cur = self.root
+        self.table_class = table_class
+        self.form_name = form_name
+        self.form_seen = False
 
     def handle_starttag(self, tag, attrs):
         node = _Node(tag, {k: (v if v is not None else "") for k, v in attrs}, self.cur)
@@ -100,8 +111,21 @@ class _TreeBuilder(HTMLParser):
         node = self.cur
         while node is not None and node.tag != tag:
             node = node.parent
-        if node is not None and node.parent is not None:
-            self.cur = node.parent
+        if node is None or node.parent is None:
+            return
+        self.cur = node.parent
+        if self.form_name is not None:
+            if tag == "form" and node.attrs.get("name") == self.form_name:
+                raise _Done
+        elif tag == "table" and _has_class(node, self.table_class) and not self._inside_match(node.parent):
+            raise _Done
+
+    def _inside_match(self, node: "_Node | None") -> bool:
+        while node is not None:
+            if node.tag == "table" and _has_class(node, self.table_class):
+                return True
+            node = node.parent
+        return False
 
     def handle_data(self, data):
         self.cur.children.append(data)
@@ -121,9 +145,12 @@ def parse_table_rows(
     table is missing."""
     if html is None:
         return None
-    builder = _TreeBuilder()
-    builder.feed(html)
-    builder.close()
+    builder = _TreeBuilder(table_class, form_name)
+    try:
+        builder.feed(html)
+        builder.close()
+    except _Done:
+        pass
     scope = builder.root
     if form_name is not None:
         scope = scope.find("form", lambda n: n.attrs.get("name") == form_name)
@@ -159,4 +186,6 @@ def table_rows(
             lambda h: parse_table_rows(h, table_class, form_name, prefer_tbody)
         )
 
-    return _rows(F.col(html) if isinstance(html, str) else html)
+    # Marked non-deterministic so the optimiser never evaluates the parse
+    # twice (for example in a filter it infers from a later explode).
+    return _rows.asNondeterministic()(F.col(html) if isinstance(html, str) else html)

@@ -79,3 +79,19 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int, rank_col: str | None =
         return top
     w = Window.orderBy(*order)
     return top.withColumn(rank_col, F.row_number().over(w).cast("int")).orderBy(rank_col)
+
+
+def ensure_parallelism(df: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Round-robin ``df`` over ``partitions`` (default: the cluster's cores)
+    when its input has fewer splits than that.
+
+    Meant for CPU-heavy per-row steps (such as parsing pages) over inputs
+    stored in few large files; inputs that already have enough splits, and
+    streams, are returned unchanged.
+    """
+    if df.isStreaming:
+        return df
+    target = partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
