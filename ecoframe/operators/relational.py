@@ -44,10 +44,11 @@ def fill_together(df: DataFrame, cols: Sequence[str], values: Iterable[str], lab
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
 
-    Counting a dimension table is one cheap scan; above the bound the join
-    stays a shuffle join, so the broadcast never grows with the data.
+    The count stops after ``max_rows + 1`` rows, so checking a large table
+    costs no full scan; above the bound the join stays a shuffle join, so
+    the broadcast never grows with the data.
     """
-    return F.broadcast(df) if df.count() <= max_rows else df
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
 
 
 def labelled_difference(

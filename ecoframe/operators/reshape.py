@@ -31,25 +31,21 @@ def pivot_fixed(
     df: DataFrame,
     keys: Sequence[str],
     on: str,
-    value: str,
+    value: str | Column,
     aliases: Mapping[str, str],
 ) -> DataFrame:
     """One row per ``keys`` with one column per listed value of ``on``.
 
     ``aliases`` maps the values of ``on`` to output column names, in output
-    order. Cells are the sum of ``value``; absent cells and unlisted values
-    give NULL, but a key whose values are all unlisted is kept. Passing the
-    values up front avoids a discovery job.
+    order. Each cell is the sum of ``value`` over the rows with that value;
+    absent cells are NULL, unlisted values are ignored, and a key whose
+    values are all unlisted is still kept. Written as one conditional
+    aggregation, so it runs as a single hash aggregation with map-side
+    partial sums and one shuffle on ``keys``.
     """
-    names = list(aliases.values())
-    renamed = df.withColumn(
-        "__pivot",
-        F.try_element_at(
-            F.create_map(*[x for k, v in aliases.items() for x in (F.lit(k), F.lit(v))]),
-            F.col(on),
-        ),
-    )
-    return renamed.groupBy(*keys).pivot("__pivot", names).agg(F.sum(value))
+    v = F.col(value) if isinstance(value, str) else value
+    cells = [F.sum(F.when(F.col(on) == F.lit(src), v)).alias(dst) for src, dst in aliases.items()]
+    return df.groupBy(*keys).agg(*cells)
 
 
 def row_total(cols: Sequence[str]) -> Column:

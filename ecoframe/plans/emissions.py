@@ -8,11 +8,11 @@ and a total over those columns.
 A facility listed twice in the register multiplies its releases, because
 the reported amounts are joined to every matching register row before they
 are summed. The job keeps that result but gets it without the fan-out: the
-releases are first summed per (facility, substance) with map-side partial
-aggregation, the register is reduced to one row per facility (row count and
-largest coordinates), and each sum is multiplied by the facility's row
-count. The join is then many-to-one on (ICP, name), and its partitioning is
-reused by the pivot, which groups on the same keys.
+releases are pivoted and summed per facility in one conditional
+aggregation (map-side partial sums, one shuffle on the facility key), the
+register is reduced to one row per facility (row count and largest
+coordinates), and each sum is multiplied by the facility's row count. The
+join is then many-to-one on (ICP, name).
 """
 
 from __future__ import annotations
@@ -125,22 +125,19 @@ def air_emissions_df(releases: DataFrame, facilities: DataFrame) -> DataFrame:
     facility's row (then all 59 are NULL and the total is 0).
     """
     air = releases.filter(F.col("Nazev_typu_uniku") == F.lit(AIR))
-    per_substance = air.groupBy(*KEYS, "Nazev_typu_uniku", "Nazev_latky").agg(
-        F.sum(decimal_comma("Mnozstvi_celkem")).alias("__amount")
+    sums = pivot_fixed(
+        air, [*KEYS, "Nazev_typu_uniku"], "Nazev_latky", decimal_comma("Mnozstvi_celkem"),
+        dict(zip(SUBSTANCE_NAMES, SUBSTANCE_COLUMNS)),
     )
     pos = facility_positions(facilities)
-    j = per_substance.join(pos, on=KEYS, how="left")
-    j = j.withColumn("__amount", F.col("__amount") * F.coalesce(F.col("__listed"), F.lit(1)).cast("double"))
-    j = j.select(
+    j = sums.join(pos, on=KEYS, how="left")
+    listed = F.coalesce(F.col("__listed"), F.lit(1)).cast("double")
+    wide = j.select(
         F.col("ICP"),
         F.col("Nazev_provozovny").alias("PROVOZOVNA"),
         F.col("Nazev_typu_uniku").alias("UNIK"),
         *COORDINATES,
-        "Nazev_latky",
-        "__amount",
-    )
-    wide = pivot_fixed(
-        j, ["ICP", "PROVOZOVNA", "UNIK", *COORDINATES], "Nazev_latky", "__amount", dict(zip(SUBSTANCE_NAMES, SUBSTANCE_COLUMNS))
+        *[(F.col(c) * listed).alias(c) for c in SUBSTANCE_COLUMNS],
     )
     return wide.select(*AIR_EMISSIONS_COLUMNS[:-1], row_total(SUBSTANCE_COLUMNS).alias("CELKEM_MNOZSTVI"))
 
