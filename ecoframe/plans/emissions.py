@@ -299,3 +299,27 @@ WHERE NOT EXISTS (SELECT 1 FROM emission_facilities f
                   WHERE f.ICP = r.ICP AND f.Nazev_provozovny = r.Nazev_provozovny)
 GROUP BY r.ICP, r.Nazev_provozovny
 """
+
+
+def air_releases_by_year_df(releases: DataFrame) -> DataFrame:
+    """Releases to air per reporting year and substance: total amount, rows
+    and reporting facilities."""
+    air = releases.filter(F.col("Nazev_typu_uniku") == F.lit(AIR))
+    return air.groupBy("Rok", "Nazev_latky").agg(
+        F.sum(decimal_comma("Mnozstvi_celkem")).alias("TOTAL"),
+        F.count(F.lit(1)).alias("N_ROWS"),
+        F.count_distinct("ICP").alias("N_FACILITIES"),
+    )
+
+
+def air_releases_by_year(spark: SparkSession, root: str) -> DataFrame:
+    """Yearly trend of releases to air per substance (units as reported)."""
+    return air_releases_by_year_df(read_input(spark, root, "emission_releases"))
+
+
+AIR_RELEASES_BY_YEAR_SQL = f"""
+SELECT Rok, Nazev_latky, sum({_amount("Mnozstvi_celkem")}) AS TOTAL, count(*) AS N_ROWS,
+       count(DISTINCT ICP) AS N_FACILITIES
+FROM emission_releases WHERE Nazev_typu_uniku = {_q(AIR)}
+GROUP BY Rok, Nazev_latky
+"""

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ecoframe.functions.numbers import plain_number
-from ecoframe.functions.text import norm, recode, split_part
+from ecoframe.functions.text import recode, split_part
 from ecoframe.operators.quality import key_problems
 from ecoframe.operators.relational import broadcast_if_small
 from ecoframe.sources.tables import read_input, replace_table

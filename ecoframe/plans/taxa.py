@@ -361,3 +361,14 @@ def trees_per_municipality(spark: SparkSession, root: str) -> DataFrame:
     return t.groupBy("OBEC", "LAT_WGS84_OBEC", "LONG_WGS84_OBEC").agg(
         F.count_distinct("KOD").alias("N_OBJECTS"), F.count_distinct(species).alias("N_SPECIES")
     )
+
+
+def species_by_region(spark: SparkSession, root: str) -> DataFrame:
+    """Memorial-tree objects and trees per region and species of the final
+    tree table; species rows labelled NEUVEDENO and objects without species
+    form their own groups."""
+    t = trees_clean_plan(spark, root)
+    return t.groupBy("KRAJ", "TAXON_CZ").agg(
+        F.count_distinct("KOD").alias("N_OBJECTS"),
+        F.coalesce(F.sum(parse_int("POCET_STROMU_NA_TENTO_TAXON")), F.lit(0).cast("long")).alias("N_TREES"),
+    )

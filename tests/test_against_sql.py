@@ -101,3 +101,9 @@ def test_stated_orders(spark, sample_root):
     rows = pressure.most_pressured_habitat_sites(spark, sample_root).collect()
     assert [r["RANK"] for r in rows] == list(range(1, len(rows) + 1))
     assert [r["TLAK_INDEX"] for r in rows] == sorted([r["TLAK_INDEX"] for r in rows], reverse=True)
+
+
+@pytest.mark.parametrize("sf", ["sf0.001", "odd"])
+def test_air_releases_by_year(spark, sf):
+    root = os.path.join(os.environ["TEST_DATA_DIR"], sf)
+    assert_same(emissions.air_releases_by_year(spark, root), duck_connection(root), emissions.AIR_RELEASES_BY_YEAR_SQL)

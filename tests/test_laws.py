@@ -106,3 +106,37 @@ def test_most_pressured_is_top_of_index(spark, sf):
     idx = pressure.pressure_index(spark.read.parquet(os.path.join(root, "site_overlays.parquet")), "EVL")
     best = sorted((-r["TLAK_INDEX"], r["SITECODE"], r["NAZEV"]) for r in idx.collect() if r["TLAK_INDEX"] is not None)[:10]
     assert [(-b[0], b[1]) for b in best] == [(r["TLAK_INDEX"], r["SITECODE"]) for r in top]
+
+
+def test_derived_pressure_index_sums_the_overlay(spark, sample_root):
+    from ecoframe.plans import overlay
+
+    pieces = overlay.source_site_overlay(spark, sample_root).collect()
+    expected = {}
+    for r in pieces:
+        if r["dataset"] != "EVL":
+            continue
+        w = 3 if "VELKE" in r["layer"] else 2 if "STREDNI" in r["layer"] else 1
+        key = (r["SITECODE"], r["NAZEV"], r["ROZL"])
+        expected[key] = expected.get(key, 0.0) + w * r["AREA_IMPACT"]
+    got = {(r["SITECODE"], r["NAZEV"], r["ROZL"]): r for r in overlay.derived_pressure_index(spark, sample_root).collect()}
+    assert set(got) == set(expected)
+    for key, vaha in expected.items():
+        assert got[key]["VAHA_AREA"] == pytest.approx(vaha)
+        assert got[key]["TLAK_INDEX"] == pytest.approx(vaha / key[2])
+
+
+@pytest.mark.parametrize("sf", ROOTS)
+def test_species_by_region_matches_brute_force(spark, sf):
+    import re
+
+    root = root_of(sf)
+    rows = taxa.trees_clean_plan(spark, root).select("KRAJ", "TAXON_CZ", "KOD", "POCET_STROMU_NA_TENTO_TAXON").collect()
+    objects, counts = {}, {}
+    for r in rows:
+        key = (r["KRAJ"], r["TAXON_CZ"])
+        objects.setdefault(key, set()).add(r["KOD"])
+        c = r["POCET_STROMU_NA_TENTO_TAXON"]
+        counts[key] = counts.get(key, 0) + (int(c) if c is not None and re.fullmatch(r"[+-]?[0-9]+", c) else 0)
+    got = {(r["KRAJ"], r["TAXON_CZ"]): (r["N_OBJECTS"], r["N_TREES"]) for r in taxa.species_by_region(spark, root).collect()}
+    assert got == {k: (len({x for x in v if x is not None}), counts[k]) for k, v in objects.items()}

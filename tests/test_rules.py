@@ -3,7 +3,6 @@
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import functions as F
 
 from ecoframe.functions.codes import code_level, pattern_weight
 from ecoframe.operators.reshape import zip_explode
