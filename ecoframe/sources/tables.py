@@ -4,10 +4,12 @@ Inputs are Parquet tables named ``<root>/<name>.parquet``; they are read
 with the explicit schemas of :mod:`ecoframe.sources.schemas`, so only the
 columns a plan uses are scanned and filters reach the Parquet reader.
 
-Result tables are written as tables of the session catalog. Each run
-writes under its own folder (keyed by the Spark application id), so a
-"replace" only ever overwrites what the same run wrote, and a table left
-behind by an earlier run is never deleted.
+Result tables are written as tables of the session catalog, with their
+files in the cluster's shared folder: ``spark.ecoframe.tableRoot`` when set,
+else the checkpoint folder (``spark.checkpoint.dir``), else the warehouse.
+Each run writes under its own subfolder (keyed by the Spark application
+id), so a "replace" only ever overwrites what the same run wrote, and a
+table left behind by an earlier run is never deleted.
 """
 
 from __future__ import annotations
@@ -30,8 +32,12 @@ def read_input(spark: SparkSession, root: str, name: str) -> DataFrame:
     return reader.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
+def _checkpoint_dir(spark: SparkSession) -> str | None:
+    return spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+
+
 def _run_root(spark: SparkSession) -> str:
-    root = spark.conf.get(TABLE_ROOT_CONF, None)
+    root = spark.conf.get(TABLE_ROOT_CONF, None) or _checkpoint_dir(spark)
     if not root:
         root = spark.conf.get("spark.sql.warehouse.dir")
     return f"{root.rstrip('/')}/ecoframe-{spark.sparkContext.applicationId}"
@@ -76,9 +82,7 @@ def work_dir(spark: SparkSession, purpose: str) -> str:
     warehouse folder.
     """
     sc = spark.sparkContext
-    base = sc.getCheckpointDir()
-    if not base:
-        base = spark.conf.get("spark.checkpoint.dir", None)
+    base = _checkpoint_dir(spark)
     if not base:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         sc.setCheckpointDir(f"{warehouse.rstrip('/')}/_checkpoints")
