@@ -41,14 +41,29 @@ def fill_together(df: DataFrame, cols: Sequence[str], values: Iterable[str], lab
     return update_where(df, {c: F.lit(label) for c in cols}, hit)
 
 
+# Outcome of size checks per Spark application and plan, so a dimension that
+# several jobs of one session join is counted once.
+_SIZE_CHECKS: dict[tuple[str, int, int], list[tuple[DataFrame, bool]]] = {}
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
 
     The count stops after ``max_rows + 1`` rows, so checking a large table
     costs no full scan; above the bound the join stays a shuffle join, so
-    the broadcast never grows with the data.
+    the broadcast never grows with the data. The outcome is remembered for
+    the session per plan (same inputs, same operations), so repeated jobs
+    over the same dimension check it once.
     """
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+    key = (df.sparkSession.sparkContext.applicationId, df.semanticHash(), max_rows)
+    seen = _SIZE_CHECKS.setdefault(key, [])
+    for other, small in seen:
+        if other.sameSemantics(df):
+            break
+    else:
+        small = df.limit(max_rows + 1).count() <= max_rows
+        seen.append((df, small))
+    return F.broadcast(df) if small else df
 
 
 def labelled_difference(
