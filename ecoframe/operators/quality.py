@@ -76,3 +76,12 @@ def rows_of_repeated_groups(df: DataFrame, keys: Sequence[str]) -> DataFrame:
         c = F.col(k).eqNullSafe(F.col(f"__k{i}"))
         cond = c if cond is None else cond & c
     return df.join(reps, cond, "left_semi")
+
+
+def diff_results(a: DataFrame, b: DataFrame, side_col: str = "SIDE") -> DataFrame:
+    """Distinct rows found in only one of two results with the same columns,
+    labelled ``ONLY_A`` or ``ONLY_B`` (NULLs compare equal). An empty result
+    shows that two ways of asking the same question agree."""
+    only_a = a.subtract(b).withColumn(side_col, F.lit("ONLY_A"))
+    only_b = b.subtract(a).withColumn(side_col, F.lit("ONLY_B"))
+    return only_a.unionByName(only_b)

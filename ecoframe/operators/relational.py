@@ -111,3 +111,8 @@ def ensure_parallelism(df: DataFrame, partitions: int | None = None) -> DataFram
     if df.rdd.getNumPartitions() < target:
         return df.repartition(target)
     return df
+
+
+def add_nullable_column(df: DataFrame, name: str, data_type: str) -> DataFrame:
+    """Add column ``name`` of type ``data_type`` holding NULL, to be filled later."""
+    return df.withColumn(name, F.lit(None).cast(data_type))

@@ -140,3 +140,30 @@ def test_species_by_region_matches_brute_force(spark, sf):
         counts[key] = counts.get(key, 0) + (int(c) if c is not None and re.fullmatch(r"[+-]?[0-9]+", c) else 0)
     got = {(r["KRAJ"], r["TAXON_CZ"]): (r["N_OBJECTS"], r["N_TREES"]) for r in taxa.species_by_region(spark, root).collect()}
     assert got == {k: (len({x for x in v if x is not None}), counts[k]) for k, v in objects.items()}
+
+
+@pytest.mark.parametrize("sf", ROOTS)
+def test_invalid_codes_asked_two_ways(spark, sf):
+    """Invalid codes by an anti join and by a NOT IN filter on the list agree."""
+    from ecoframe.functions.text import is_blank, norm
+    from ecoframe.operators.quality import diff_results
+
+    root = root_of(sf)
+    site_impacts, codes, _ = impacts.impact_inputs(spark, root)
+    by_join = impacts.invalid_impact_codes(spark, root).select("IMPACTCODE")
+    listed = [r["CODE"] for r in impacts.code_list_df(codes).select("CODE").collect() if r["CODE"] is not None]
+    code = norm("IMPACTCODE")
+    by_list = site_impacts.filter(~is_blank(code) & ~code.isin(listed)).select(code.alias("IMPACTCODE")).distinct()
+    assert diff_results(by_join, by_list).count() == 0
+
+
+def test_diff_results_and_nullable_column(spark):
+    from ecoframe.operators.quality import diff_results
+    from ecoframe.operators.relational import add_nullable_column
+
+    a = spark.createDataFrame([(1, None), (2, "x")], "k int, v string")
+    b = spark.createDataFrame([(1, None), (3, "y")], "k int, v string")
+    got = sorted(tuple(r) for r in diff_results(a, b).collect())
+    assert got == [(2, "x", "ONLY_A"), (3, "y", "ONLY_B")]
+    c = add_nullable_column(a, "lat", "double")
+    assert c.schema["lat"].dataType.simpleString() == "double" and c.filter("lat IS NULL").count() == 2
