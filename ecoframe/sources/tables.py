@@ -57,6 +57,7 @@ def replace_table(df: DataFrame, name: str) -> DataFrame:
     spark = df.sparkSession
     (
         df.write.mode("overwrite")
+        .format("parquet")
         .option("path", table_location(spark, name))
         .saveAsTable(name)
     )
@@ -70,7 +71,7 @@ def create_table(df: DataFrame, name: str) -> DataFrame:
         raise FileExistsError(f"table {name} already exists")
     # A fresh folder per creation: files of a dropped table are never reused.
     location = f"{table_location(spark, name)}-{uuid.uuid4().hex}"
-    df.write.mode("errorifexists").option("path", location).saveAsTable(name)
+    df.write.mode("errorifexists").format("parquet").option("path", location).saveAsTable(name)
     return spark.table(name)
 
 
