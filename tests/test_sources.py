@@ -38,3 +38,14 @@ def test_replace_and_create_tables(spark):
     assert create_table(spark.range(2), "T_CREATED").count() == 2
     with pytest.raises(FileExistsError):
         create_table(spark.range(2), "T_CREATED")
+
+
+def test_cli_lists_and_runs_jobs(spark, sample_root, capsys):
+    from ecoframe import cli
+
+    names = cli.jobs()
+    assert {"impact_clean", "top_pressured_sites", "trees_wgs84", "air_emissions", "listing_records"} <= set(names)
+    assert "pressure_index" not in names  # building blocks that take DataFrames are not jobs
+    out = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "result")
+    cli.main(["site_key_check", sample_root, "--out", out])
+    assert spark.read.parquet(out).columns == ["SITECODE", "N_ROWS", "PROBLEM"]
