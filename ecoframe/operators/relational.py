@@ -99,16 +99,17 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int, rank_col: str | None =
 
 def ensure_parallelism(df: DataFrame, partitions: int | None = None) -> DataFrame:
     """Round-robin ``df`` over ``partitions`` (default: the cluster's cores)
-    when its input has fewer splits than that.
+    when its input is spread over fewer splits or files than that.
 
     Meant for CPU-heavy per-row steps (such as parsing pages) over inputs
-    stored in few large files; inputs that already have enough splits, and
-    streams, are returned unchanged.
+    stored in few large files. Files are counted too because a file with one
+    row group yields one non-empty split however finely it is cut. Inputs
+    with enough files and splits, and streams, are returned unchanged.
     """
     if df.isStreaming:
         return df
     target = partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
+    if df.rdd.getNumPartitions() < target or len(df.inputFiles()) < target:
         return df.repartition(target)
     return df
 
