@@ -46,7 +46,7 @@ def test_labelled_difference_and_top_k(spark):
 
 def test_key_problems_and_profile(spark):
     df = spark.createDataFrame([("A",), ("A",), (" ",), ("",), (None,), ("B",)], "code string")
-    got = sorted((r["code"] or "~", r["N_ROWS"], r["PROBLEM"]) for r in key_problems(df, "code").collect())
+    got = sorted(("~" if r["code"] is None else r["code"], r["N_ROWS"], r["PROBLEM"]) for r in key_problems(df, "code").collect())
     assert got == [("", 1, "BLANK"), (" ", 1, "BLANK"), ("A", 2, "DUPLICATE"), ("~", 1, "BLANK")]
     prof = {r["COLUMN_NAME"]: tuple(r)[1:] for r in profile_missing(df).collect()}
     assert prof == {"code": (1, 2, 3)}
