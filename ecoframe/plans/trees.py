@@ -139,6 +139,23 @@ def trees_by_region(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+DECLARATION_DATE = r"^[0-9]{1,2}\.[0-9]{1,2}\.([0-9]{4})$"
+
+
+def trees_declared_by_decade(spark: SparkSession, root: str) -> DataFrame:
+    """Objects and declared living trees per region and decade of declaration.
+
+    The decade comes from a ``D.M.YYYY`` declaration date; unknown or
+    malformed dates form the NULL decade.
+    """
+    t = trees_sjtsk_df(tree_inputs(spark, root))
+    year = F.nullif(F.regexp_extract("DATUM_VYHLASENI_EDIT", DECLARATION_DATE, 1), F.lit("")).cast("int")
+    return t.groupBy("KRAJ", (F.floor(year / 10) * 10).cast("int").alias("DECADE")).agg(
+        F.count(F.lit(1)).alias("N_OBJECTS"),
+        F.coalesce(F.sum(parse_int("POCET_SKUTECNY")), F.lit(0).cast("long")).alias("N_TREES"),
+    )
+
+
 def register_municipality_reconcile(spark: SparkSession, root: str) -> DataFrame:
     """Register municipality names with no municipality position, with object counts."""
     t = trees_sjtsk_df(tree_inputs(spark, root))
@@ -226,3 +243,12 @@ WHERE NOT EXISTS (SELECT 1 FROM ({MUNICIPALITIES_GPS_SQL}) m
                   WHERE m.OBEC_S_ROZSIRENOU_PUSOBNOSTI = t.OBEC_S_ROZSIRENOU_PUSOBNOSTI)
 GROUP BY OBEC_S_ROZSIRENOU_PUSOBNOSTI
 """
+
+TREES_DECLARED_BY_DECADE_SQL = f"""
+SELECT KRAJ,
+       CAST(floor(CAST(NULLIF(regexp_extract(DATUM_VYHLASENI_EDIT, '{DECLARATION_DATE}', 1), '') AS INTEGER) / 10) * 10 AS INTEGER) AS DECADE,
+       count(*) AS N_OBJECTS,
+       coalesce(sum(CASE WHEN regexp_full_match(POCET_SKUTECNY, '[+-]?[0-9]+')
+                         THEN CAST(POCET_SKUTECNY AS BIGINT) END), 0) AS N_TREES
+FROM ({TREES_SJTSK_SQL}) t GROUP BY 1, 2
+"""

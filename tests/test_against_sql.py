@@ -56,6 +56,7 @@ CASES = [
     (trees.coordinate_conservation, trees.COORDINATE_CONSERVATION_SQL),
     (trees.register_municipality_reconcile, trees.REGISTER_MUNICIPALITY_RECONCILE_SQL),
     (trees.trees_by_region, trees.TREES_BY_REGION_SQL),
+    (trees.trees_declared_by_decade, trees.TREES_DECLARED_BY_DECADE_SQL),
 ]
 
 # Jobs whose rows come in a stated order.
