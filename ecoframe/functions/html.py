@@ -49,11 +49,15 @@ class _Node:
         self.parent = parent
 
     def iter(self, tag: str):
-        for child in self.children:
-            if isinstance(child, _Node):
-                if child.tag == tag:
-                    yield child
-                yield from child.iter(tag)
+        """Descendants named ``tag`` in document order (iterative, so deeply
+        nested malformed pages cannot exhaust the stack)."""
+        stack = list(reversed(self.children))
+        while stack:
+            node = stack.pop()
+            if isinstance(node, _Node):
+                if node.tag == tag:
+                    yield node
+                stack.extend(reversed(node.children))
 
     def find(self, tag: str, pred=None):
         for node in self.iter(tag):
@@ -63,20 +67,18 @@ class _Node:
 
 
 def _text_in_order(node: _Node) -> str:
+    """Text nodes below ``node`` in document order, each stripped, joined."""
     out: list[str] = []
-
-    def walk(n: _Node) -> None:
-        if n.tag in SKIP_TEXT_TAGS:
-            return
-        for child in n.children:
-            if isinstance(child, _Node):
-                walk(child)
-            else:
-                s = child.strip()
-                if s:
-                    out.append(s)
-
-    walk(node)
+    stack = list(reversed(node.children))
+    while stack:
+        child = stack.pop()
+        if isinstance(child, _Node):
+            if child.tag not in SKIP_TEXT_TAGS:
+                stack.extend(reversed(child.children))
+        else:
+            s = child.strip()
+            if s:
+                out.append(s)
     return "".join(out)
 
 
@@ -87,7 +89,9 @@ class _Done(Exception):
 class _TreeBuilder(HTMLParser):
     """Builds a light element tree; stops at the end of the element that the
     selection needs (the first matching form, or the first top-level matching
-    table), so the rest of a long page is never parsed."""
+    table). The selection depends only on what precedes that end tag, so the
+    result is the same as after parsing the whole page, without the cost of
+    the rest of a long page."""
 
     def __init__(self, table_class: str, form_name: str | None) -> None:
         super().__init__(convert_charrefs=True)
@@ -121,6 +125,7 @@ class _TreeBuilder(HTMLParser):
             raise _Done
 
     def _inside_match(self, node: "_Node | None") -> bool:
+        # Walks up the open ancestors only.
         while node is not None:
             if node.tag == "table" and _has_class(node, self.table_class):
                 return True

@@ -138,3 +138,11 @@ def test_latest_fetch_wins(spark):
     got = {r["id"]: r["taxa"] for r in taxa.latest_page_taxa(dp).collect()}
     assert [t["taxon_cz"] for t in got["1"]] == ["buk"]
     assert got["2"] is None
+
+
+def test_deeply_nested_and_scripted_cells():
+    # Made-up malformed page: thousands of unclosed tags inside one cell.
+    deep = "<table class='table-body'><tr><td>" + "<b>" * 5000 + "x" + "</td><td>y</td><td>z</td></tr></table>"
+    assert parse_table_rows(deep)[0]["cells"] == ["x", "y", "z"]
+    rows = parse_table_rows("<table class='table-body'><tr><td>a<script>var x=1;</script> b <!-- c --></td></tr></table>")
+    assert rows == [{"cells": ["ab"], "hrefs": [None]}]
