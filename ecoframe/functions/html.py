@@ -140,6 +140,16 @@ def _has_class(node: _Node, cls: str) -> bool:
     return cls in node.attrs.get("class", "").split()
 
 
+def _build(html: str, table_class: str, form_name: str | None) -> _TreeBuilder:
+    builder = _TreeBuilder(table_class, form_name)
+    try:
+        builder.feed(html)
+        builder.close()
+    except _Done:
+        pass
+    return builder
+
+
 def parse_table_rows(
     html: str | None,
     table_class: str = "table-body",
@@ -150,12 +160,12 @@ def parse_table_rows(
     table is missing."""
     if html is None:
         return None
-    builder = _TreeBuilder(table_class, form_name)
     try:
-        builder.feed(html)
-        builder.close()
-    except _Done:
-        pass
+        builder = _build(html, table_class, form_name)
+    except AssertionError:
+        # The standard parser rejects some marked sections ("<![foo[ ... ]]>");
+        # read them as text and parse again.
+        builder = _build(html.replace("<![", "&lt;!["), table_class, form_name)
     scope = builder.root
     if form_name is not None:
         scope = scope.find("form", lambda n: n.attrs.get("name") == form_name)

@@ -146,3 +146,9 @@ def test_deeply_nested_and_scripted_cells():
     assert parse_table_rows(deep)[0]["cells"] == ["x", "y", "z"]
     rows = parse_table_rows("<table class='table-body'><tr><td>a<script>var x=1;</script> b <!-- c --></td></tr></table>")
     assert rows == [{"cells": ["ab"], "hrefs": [None]}]
+
+
+def test_marked_sections_do_not_stop_parsing():
+    # Made-up page with markup the standard parser rejects.
+    page = "<![foo[ x ]]><table class='table-body'><tr><td><![ bogus ]]>x</td><td>y</td></tr></table>"
+    assert parse_table_rows(page) == [{"cells": ["<![ bogus ]]>x", "y"], "hrefs": [None, None]}]
