@@ -167,3 +167,22 @@ def test_diff_results_and_nullable_column(spark):
     assert got == [(2, "x", "ONLY_A"), (3, "y", "ONLY_B")]
     c = add_nullable_column(a, "lat", "double")
     assert c.schema["lat"].dataType.simpleString() == "double" and c.filter("lat IS NULL").count() == 2
+
+
+@pytest.mark.parametrize("sf", ROOTS)
+def test_trees_clean_fan_out(spark, sf):
+    """Each register object appears once per species row (at least once),
+    times its municipality matches (at least once)."""
+    root = root_of(sf)
+    objects = trees.trees_sjtsk_df(trees.tree_inputs(spark, root)).select("Kod", "OBEC_S_ROZSIRENOU_PUSOBNOSTI").collect()
+    taxa_rows = {}
+    for r in taxa.taxa_clean_df(taxa.taxa_full_df(*taxa.taxa_inputs(spark, root))).select("KOD").collect():
+        taxa_rows[r["KOD"]] = taxa_rows.get(r["KOD"], 0) + 1
+    muni = {}
+    for r in trees.municipalities_gps_df(*trees.municipality_inputs(spark, root)).collect():
+        muni[r["OBEC_S_ROZSIRENOU_PUSOBNOSTI"]] = muni.get(r["OBEC_S_ROZSIRENOU_PUSOBNOSTI"], 0) + 1
+    expected = sum(max(1, taxa_rows.get(o["Kod"], 0)) * max(1, muni.get(o["OBEC_S_ROZSIRENOU_PUSOBNOSTI"], 0)) for o in objects)
+    clean = taxa.trees_clean_plan(spark, root)
+    assert clean.count() == expected
+    kods = {o["Kod"] for o in objects}
+    assert {r["KOD"] for r in clean.select("KOD").distinct().collect()} == {k.strip(" ").upper() if k else k for k in kods}
