@@ -166,7 +166,7 @@ def sites_unmatched_country(spark: SparkSession, root: str) -> DataFrame:
     return per_code.join(total, per_code["COUNTRY_CODE"] == total["COUNTRY_CODE_INC"], "left_anti")
 
 
-def protected_area_share(spark: SparkSession, root: str) -> DataFrame:
+def protected_area_share_df(sites: DataFrame, areas: DataFrame) -> DataFrame:
     """Sites per country and the share of the country's total area they cover.
 
     A site's area is the largest plain-decimal, non-negative AREAHA among its
@@ -174,7 +174,6 @@ def protected_area_share(spark: SparkSession, root: str) -> DataFrame:
     latest year. Aggregation runs per site first (map-side partial
     aggregation), then per country over the much smaller site table.
     """
-    sites, areas = _inputs(spark, root)
     code = F.upper(F.trim("SITECODE"))
     ha = plain_number("AREAHA")
     per_site = (
@@ -199,6 +198,11 @@ def protected_area_share(spark: SparkSession, root: str) -> DataFrame:
     return j.select("COUNTRY_CODE", "N_SITES", "SITES_AREA_KM2", "COUNTRY_AREA_KM2", share.alias("SHARE_PCT"))
 
 
+def protected_area_share(spark: SparkSession, root: str) -> DataFrame:
+    """Sites per country and the share of the country's total area they cover."""
+    return protected_area_share_df(*_inputs(spark, root))
+
+
 # ---------------------------------------------------------------- reference SQL
 # DuckDB SQL over the input tables (registered as views under their names)
 # stating what the jobs above return; the tests compare both.

@@ -179,3 +179,27 @@ def test_integer_and_ratio_helpers(spark):
                                "i string, d string, a double, b double")
     got = df.select(parse_int("i", 0), decimal_comma("d"), safe_ratio("a", "b")).collect()
     assert [tuple(r) for r in got] == [(12, 1.5, None), (0, None, 0.5), (0, None, None), (-7, None, None)]
+
+
+def test_protected_area_share_rules(spark):
+    site_rows = table(spark, "natura_sites", [
+        {"SITECODE": " gr0000001", "AREAHA": "1000"},
+        {"SITECODE": "GR0000001", "AREAHA": "1500.5"},   # same site listed again: largest area counts
+        {"SITECODE": "GR0000002", "AREAHA": "-99"},      # negative: ignored, site still counted
+        {"SITECODE": "GR0000003", "AREAHA": "12,5"},     # decimal comma: not a plain number
+        {"SITECODE": "   ", "AREAHA": "50"},             # blank code: ignored
+        {"SITECODE": "CZ0000001", "AREAHA": "200"},
+        {"SITECODE": "UK0000001", "AREAHA": "300"},
+    ])
+    areas = table(spark, "country_areas", [
+        {"geo": "EL:Greece", "landuse": "TOTAL:Total area", "OBS_VALUE": 100.0, "TIME_PERIOD": "2022"},
+        {"geo": "EL:Greece", "landuse": "TOTAL:Total area", "OBS_VALUE": 200.0, "TIME_PERIOD": "2023"},
+        {"geo": "CZ:Czechia", "landuse": "TOTAL:Total area", "OBS_VALUE": 0.0, "TIME_PERIOD": "2023"},
+    ])
+    rows = {r["COUNTRY_CODE"]: r for r in sites.protected_area_share_df(site_rows, areas).collect()}
+    assert set(rows) == {"GR", "CZ", "UK"}
+    gr = rows["GR"]
+    assert gr["N_SITES"] == 3 and gr["SITES_AREA_KM2"] == pytest.approx(15.005)
+    assert gr["COUNTRY_AREA_KM2"] == 200.0 and gr["SHARE_PCT"] == pytest.approx(7.5025)
+    assert rows["CZ"]["SHARE_PCT"] is None and rows["CZ"]["SITES_AREA_KM2"] == pytest.approx(2.0)
+    assert rows["UK"]["COUNTRY_AREA_KM2"] is None and rows["UK"]["SHARE_PCT"] is None
