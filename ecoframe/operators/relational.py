@@ -43,7 +43,7 @@ def fill_together(df: DataFrame, cols: Sequence[str], values: Iterable[str], lab
 
 # Outcome of size checks per Spark application and plan, so a dimension that
 # several jobs of one session join is counted once.
-_SIZE_CHECKS: dict[tuple[str, int, int], list[tuple[DataFrame, bool]]] = {}
+_SIZE_CHECKS: dict[tuple[str, int, int, int], list[tuple[DataFrame, bool]]] = {}
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
@@ -52,10 +52,11 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     The count stops after ``max_rows + 1`` rows, so checking a large table
     costs no full scan; above the bound the join stays a shuffle join, so
     the broadcast never grows with the data. The outcome is remembered for
-    the session per plan (same inputs, same operations), so repeated jobs
-    over the same dimension check it once.
+    the session per plan and input file list, so repeated jobs over the same
+    dimension check it once, and new input files are checked again.
     """
-    key = (df.sparkSession.sparkContext.applicationId, df.semanticHash(), max_rows)
+    files = hash(tuple(sorted(df.inputFiles())))
+    key = (df.sparkSession.sparkContext.applicationId, df.semanticHash(), files, max_rows)
     seen = _SIZE_CHECKS.setdefault(key, [])
     for other, small in seen:
         if other.sameSemantics(df):

@@ -71,3 +71,11 @@ def test_broadcast_only_when_small(spark):
     big = spark.range(1000)
     assert "broadcast" in broadcast_if_small(small, 100)._jdf.queryExecution().logical().toString().lower()
     assert "broadcast" not in broadcast_if_small(big, 100)._jdf.queryExecution().logical().toString().lower()
+
+
+def test_size_check_is_redone_for_new_files(spark, tmp_path):
+    folder = str(tmp_path / "dim")
+    spark.range(5).write.parquet(folder)
+    assert "broadcast" in broadcast_if_small(spark.read.parquet(folder), 10)._jdf.queryExecution().logical().toString().lower()
+    spark.range(100).write.mode("append").parquet(folder)
+    assert "broadcast" not in broadcast_if_small(spark.read.parquet(folder), 10)._jdf.queryExecution().logical().toString().lower()
