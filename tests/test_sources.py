@@ -49,3 +49,19 @@ def test_cli_lists_and_runs_jobs(spark, sample_root, capsys):
     out = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "result")
     cli.main(["site_key_check", sample_root, "--out", out])
     assert spark.read.parquet(out).columns == ["SITECODE", "N_ROWS", "PROBLEM"]
+
+
+def test_typed_csv_infers_columns(spark):
+    from ecoframe.sources.csv import read_typed_csv
+
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    path = os.path.join(folder, "points.csv")
+    with open(path, "w", encoding="utf-8") as f:
+        f.write("Kod,LONGITUDE_KROVAK,LATITUDE_KROVAK,Nazev\n")
+        f.write('101,1093518.0,494710.0,"Lípa, u kostela"\n')
+        f.write("102,,,Dub\n")
+    df = read_typed_csv(spark, path)
+    types = dict((fld.name, fld.dataType.simpleString()) for fld in df.schema.fields)
+    assert types == {"Kod": "int", "LONGITUDE_KROVAK": "double", "LATITUDE_KROVAK": "double", "Nazev": "string"}
+    rows = sorted(tuple(r) for r in df.collect())
+    assert rows == [(101, 1093518.0, 494710.0, "Lípa, u kostela"), (102, None, None, "Dub")]
