@@ -72,14 +72,15 @@ def labelled_difference(
 ) -> DataFrame:
     """Distinct ``key`` values found in exactly one of ``a`` and ``b``.
 
-    Rows from ``a`` only get ``labels[0]``, rows from ``b`` only ``labels[1]``.
-    One full outer join on the distinct keys does both directions.
+    Rows from ``a`` only get ``labels[0]``, rows from ``b`` only ``labels[1]``;
+    NULL matches NULL, as in a set difference. One full outer join on the
+    distinct keys does both directions.
     """
-    da = a.select(F.col(key).alias(key)).distinct().withColumn("__a", F.lit(True))
-    db = b.select(F.col(key).alias(key)).distinct().withColumn("__b", F.lit(True))
-    j = da.join(db, on=key, how="full_outer")
+    da = a.select(F.col(key).alias("__ka")).distinct().withColumn("__a", F.lit(True))
+    db = b.select(F.col(key).alias("__kb")).distinct().withColumn("__b", F.lit(True))
+    j = da.join(db, da["__ka"].eqNullSafe(db["__kb"]), "full_outer")
     return j.filter(F.col("__a").isNull() | F.col("__b").isNull()).select(
-        key,
+        F.coalesce(F.col("__ka"), F.col("__kb")).alias(key),
         F.when(F.col("__b").isNull(), F.lit(labels[0])).otherwise(F.lit(labels[1])).alias(side_col),
     )
 

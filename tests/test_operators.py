@@ -34,8 +34,8 @@ def test_fill_together(spark):
 
 
 def test_labelled_difference_and_top_k(spark):
-    a = spark.createDataFrame([("x",), ("y",), ("y",)], "k string")
-    b = spark.createDataFrame([("y",), ("z",)], "k string")
+    a = spark.createDataFrame([("x",), ("y",), ("y",), (None,)], "k string")
+    b = spark.createDataFrame([("y",), ("z",), (None,)], "k string")
     got = sorted(tuple(r) for r in labelled_difference(a, b, "k", ("A", "B")).collect())
     assert got == [("x", "A"), ("z", "B")]
     t = spark.createDataFrame([(i % 7, f"n{i}") for i in range(30)], "v int, n string")
