@@ -35,6 +35,7 @@ def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the arguments, run the job and write or show its result."""
     available = jobs()
     parser = argparse.ArgumentParser(prog="ecoframe", description="Run one ecoframe job.")
     parser.add_argument("job", choices=sorted(available))

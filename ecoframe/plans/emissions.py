@@ -106,6 +106,7 @@ KEYS = ["ICP", "Nazev_provozovny"]
 
 
 def emission_inputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """The release reports and the facility register."""
     return read_input(spark, root, "emission_releases"), read_input(spark, root, "emission_facilities")
 
 

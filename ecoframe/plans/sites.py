@@ -56,10 +56,12 @@ def country_areas(areas: DataFrame, landuse: str, code_col: str, area_col: str,
 
 
 def country_areas_total_df(areas: DataFrame, keep_period: bool = False) -> DataFrame:
+    """Country total areas including inland water (optionally with the year)."""
     return country_areas(areas, TOTAL_AREA, "COUNTRY_CODE_INC", "COUNTRY_AREA_INC_FRESH_KM2", keep_period)
 
 
 def country_areas_land_df(areas: DataFrame) -> DataFrame:
+    """Country land areas without inland water."""
     return country_areas(areas, LAND_AREA, "COUNTRY_CODE_EXC", "COUNTRY_AREA_EXC_FRESH_KM2")
 
 

@@ -182,6 +182,7 @@ def taxa_clean_df(taxa_full: DataFrame) -> DataFrame:
 
 
 def taxa_inputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """The stored listing pages and detail pages."""
     return read_input(spark, root, "tree_listing_pages"), read_input(spark, root, "tree_detail_pages")
 
 

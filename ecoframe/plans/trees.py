@@ -85,10 +85,12 @@ def municipalities_gps_df(names: DataFrame, gps: DataFrame) -> DataFrame:
 
 
 def tree_inputs(spark: SparkSession, root: str) -> DataFrame:
+    """The raw memorial-tree register."""
     return read_input(spark, root, "tree_register")
 
 
 def municipality_inputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """Municipality names and their coordinates."""
     return read_input(spark, root, "municipality_trees"), read_input(spark, root, "municipality_gps")
 
 
