@@ -18,13 +18,19 @@ the ``href`` of the first ``a`` element with one in each cell.
 
 from __future__ import annotations
 
+import sys
 from html.parser import HTMLParser
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
+# Ship this module's code with the UDF, so Python workers need only the
+# standard library and pandas, not this package on their path.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 ROW_TYPE = StructType(
     [
         StructField("cells", ArrayType(StringType()), True),
