@@ -21,6 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ecoframe.plans.taxa import DETAIL_COLUMNS, page_taxa
 from ecoframe.sources.schemas import TREE_DETAIL_PAGES
+from ecoframe.sources.tables import replace_table
 
 
 def start_taxa_stream(
@@ -75,3 +76,13 @@ def run_taxa_stream(
     if query.exception() is not None:
         raise query.exception()
     return current_taxa(spark, versions)
+
+
+def materialize_current_taxa(spark: SparkSession, versions: str, name: str = "TAXA_CURRENT") -> DataFrame:
+    """Write the current species table as table ``name`` (replaced whole).
+
+    Meant to run periodically beside the stream, so batch jobs read one row
+    per species of the latest page instead of regrouping the whole version
+    history.
+    """
+    return replace_table(current_taxa(spark, versions), name)
