@@ -155,10 +155,10 @@ def reproject_krovak(
     })
     for _ in range(iterations):
         sphi = F.sin(F.col(p + "phi"))
+        ratio = (F.lit(1.0) + F.lit(e) * sphi) / (F.lit(1.0) - F.lit(e) * sphi)
         out = _stage(out, {
             p + "phi": F.lit(2.0) * (
-                F.atan(F.col(p + "q") * F.pow((F.lit(1.0) + F.lit(e) * sphi) / (F.lit(1.0) - F.lit(e) * sphi), F.lit(e / 2)))
-                - F.lit(math.pi / 4)
+                F.atan(F.col(p + "q") * F.pow(ratio, F.lit(e / 2))) - F.lit(math.pi / 4)
             ),
         })
     out = _stage(out, {p + "lam": F.lit(projection.lon_0) - F.col(p + "v") / F.lit(b)})

@@ -49,8 +49,9 @@ def recode(c: str | Column, mapping: Mapping[str, str]) -> Column:
     return c if out is None else out.otherwise(c)
 
 
-def map_labels(c: str | Column, mapping: Mapping[str, str]) -> Column:
-    """Look ``c`` up in a fixed mapping; values outside it give NULL."""
+def map_labels(c: str | Column, mapping: Mapping) -> Column:
+    """Look ``c`` up in a fixed mapping (values may be numbers or lists);
+    keys outside it give NULL."""
     pairs = []
     for k, v in mapping.items():
         pairs += [F.lit(k), F.lit(v)]

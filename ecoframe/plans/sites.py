@@ -222,6 +222,9 @@ WHERE landuse = '{landuse}'
 COUNTRY_AREAS_TOTAL_SQL = _COUNTRY_AREAS_SQL.format(
     code="COUNTRY_CODE_INC", area="COUNTRY_AREA_INC_FRESH_KM2", landuse=TOTAL_AREA, extra=""
 )
+COUNTRY_AREAS_TOTAL_WITH_PERIOD_SQL = _COUNTRY_AREAS_SQL.format(
+    code="COUNTRY_CODE_INC", area="COUNTRY_AREA_INC_FRESH_KM2", landuse=TOTAL_AREA, extra=", TIME_PERIOD"
+)
 COUNTRY_AREAS_LAND_SQL = _COUNTRY_AREAS_SQL.format(
     code="COUNTRY_CODE_EXC", area="COUNTRY_AREA_EXC_FRESH_KM2", landuse=LAND_AREA, extra=""
 )
@@ -288,7 +291,7 @@ WITH site AS (
 ), country AS (
   SELECT substr(code, 1, 2) AS COUNTRY_CODE, count(*) AS N_SITES, sum(ha) / 100.0 AS SITES_AREA_KM2
   FROM site GROUP BY 1
-), total AS ({COUNTRY_AREAS_TOTAL_SQL.replace("OBS_VALUE AS COUNTRY_AREA_INC_FRESH_KM2", "OBS_VALUE AS COUNTRY_AREA_INC_FRESH_KM2, TIME_PERIOD")}
+), total AS ({COUNTRY_AREAS_TOTAL_WITH_PERIOD_SQL}
 ), latest AS (
   SELECT t.COUNTRY_CODE_INC, max(t.COUNTRY_AREA_INC_FRESH_KM2) AS COUNTRY_AREA_KM2
   FROM total t

@@ -265,7 +265,8 @@ def taxa_full(spark: SparkSession, root: str) -> DataFrame:
     """Records with packed species and count check; also written as CSV
     stromy_taxony_FULL in listing order under the checkpoint folder."""
     full = taxa_full_df(*taxa_inputs(spark, root), keep_order=True)
-    write_csv(full, work_dir(spark, "stromy_taxony_FULL"), TAXA_FULL_COLUMNS, order_by=["page_offset", "page_id", "ROW_NO"])
+    order = ["page_offset", "page_id", "ROW_NO"]
+    write_csv(full, work_dir(spark, "stromy_taxony_FULL"), TAXA_FULL_COLUMNS, order_by=order)
     return full.select(*TAXA_FULL_COLUMNS)
 
 
@@ -323,7 +324,13 @@ def taxa_missing_profile(spark: SparkSession, root: str) -> DataFrame:
 
 def trees_clean_plan(spark: SparkSession, root: str) -> DataFrame:
     """The final tree table as a lazy plan (no table written)."""
-    from ecoframe.plans.trees import municipalities_gps_df, municipality_inputs, trees_sjtsk_df, trees_wgs84_df, tree_inputs
+    from ecoframe.plans.trees import (
+        municipalities_gps_df,
+        municipality_inputs,
+        tree_inputs,
+        trees_sjtsk_df,
+        trees_wgs84_df,
+    )
 
     wgs = trees_wgs84_df(trees_sjtsk_df(tree_inputs(spark, root)))
     taxa = taxa_clean_df(taxa_full_df(*taxa_inputs(spark, root)))

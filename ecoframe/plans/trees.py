@@ -248,7 +248,8 @@ GROUP BY OBEC_S_ROZSIRENOU_PUSOBNOSTI
 
 TREES_DECLARED_BY_DECADE_SQL = f"""
 SELECT KRAJ,
-       CAST(floor(CAST(NULLIF(regexp_extract(DATUM_VYHLASENI_EDIT, '{DECLARATION_DATE}', 1), '') AS INTEGER) / 10) * 10 AS INTEGER) AS DECADE,
+       CAST(floor(CAST(NULLIF(regexp_extract(DATUM_VYHLASENI_EDIT, '{DECLARATION_DATE}', 1), '')
+                       AS INTEGER) / 10) * 10 AS INTEGER) AS DECADE,
        count(*) AS N_OBJECTS,
        coalesce(sum(CASE WHEN regexp_full_match(POCET_SKUTECNY, '[+-]?[0-9]+')
                          THEN CAST(POCET_SKUTECNY AS BIGINT) END), 0) AS N_TREES
