@@ -153,9 +153,11 @@ def similarity_groups(docs: DataFrame, size: int = 5, percent: int = 80, id_col:
     Documents with equal sets form one class. Classes that share a signature
     (see :func:`signatures`) are compared in two steps, so that a large group
     of near copies does not become all its pairs: first each class with the
-    smallest of its signature, then only classes that the links found so far
-    leave in different groups. Every candidate is decided by its exact
-    overlap, summed over fragments of the n-gram order.
+    smallest of its signature (one such class, then those in other groups),
+    then one class of each group found so far with those of other groups, and
+    last all classes that the links still leave in different groups.
+    Every candidate is decided by its exact overlap, summed over fragments of
+    the n-gram order.
 
     Returns per row the id, ``n_shingles`` and ``component_id``, the smallest
     id reachable by links. Rows without words have no n-grams and stand
@@ -185,18 +187,30 @@ def similarity_groups(docs: DataFrame, size: int = 5, percent: int = 80, id_col:
 
     spokes = met.where("cls <> hub").select("cls", "hub").distinct()
     near = spokes.join(facts.alias("x"), "cls").join(facts.alias("y"), F.col("hub") == F.col("y.cls")).where(_may_be_similar("x", "y", percent))
-    links = stored(_similar(pairs_of(near), grams, percent), "similar")
+    near = stored(pairs_of(near), "near")
+    one = near.groupBy("b", "nb").agg(F.min(F.struct("a", "na")).alias("x")).select("x.a", "b", "x.na", "nb")
+    links = stored(_similar(one, grams, percent), "similar")
+    groups = components(links)
+    home = [groups.select(F.col("node").alias(k), F.col("component").alias(f"home_{k}")) for k in ("a", "b")]
+    rest = near.join(home[0], "a", "left").join(home[1], "b", "left").where(~F.col("home_a").eqNullSafe(F.col("home_b")) | F.col("home_a").isNull())
+    links = stored(links.union(_similar(rest.join(one, ["a", "b"], "left_anti").select("a", "b", "na", "nb"), grams, percent)), "similar")
     groups = components(links)
 
-    members = met.join(groups, F.col("cls") == F.col("node"), "left").select("sign", "cls", F.coalesce("component", "cls").alias("component"))
-    counts = members.groupBy("sign", "component").count()
-    split = counts.groupBy("sign").agg(F.count(F.lit(1)).alias("groups"), F.max_by("component", F.struct("count", "component")).alias("main"))
-    apart = stored(members.join(split.where("groups > 1"), "sign").join(facts, "cls").select("sign", "cls", "component", "main", "n", "sketch"), "apart")
-    x, y = apart.where("component <> main").alias("x"), apart.alias("y")
-    cross = x.join(y, (F.col("x.sign") == F.col("y.sign")) & (F.col("x.component") != F.col("y.component")) & _may_be_similar("x", "y", percent))
-    more = stored(_similar(pairs_of(cross), grams, percent), "similar")
-    if not more.isEmpty():
-        groups = components(links.union(more))
+    for one_per_group in (True, False):
+        members = met.join(groups, F.col("cls") == F.col("node"), "left").select("sign", "cls", F.coalesce("component", "cls").alias("component"))
+        if one_per_group:
+            members = members.groupBy("sign", "component").agg(F.min("cls").alias("cls"))
+        counts = members.groupBy("sign", "component").count()
+        split = counts.groupBy("sign").agg(F.count(F.lit(1)).alias("groups"), F.max_by("component", F.struct("count", "component")).alias("main"))
+        apart = members.join(split.where("groups > 1"), "sign").join(facts, "cls").select("sign", "cls", "component", "main", "n", "sketch")
+        apart = stored(apart, "apart")
+        x, y = apart.where("component <> main").alias("x"), apart.alias("y")
+        other = (F.col("x.sign") == F.col("y.sign")) & (F.col("x.component") != F.col("y.component"))
+        cross = pairs_of(x.join(y, other & _may_be_similar("x", "y", percent)))
+        more = stored(_similar(cross, grams, percent), "similar")
+        if not more.isEmpty():
+            links = links.union(more)
+            groups = components(links)
 
     least = heads.join(groups, F.col("cls") == F.col("node")).groupBy("component").agg(F.min("id").alias("least"))
     labels = groups.join(least, "component").select(F.col("node").alias("cls"), "least")
