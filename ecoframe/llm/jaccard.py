@@ -11,7 +11,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ecoframe.llm.common import documents, stored
+from ecoframe.llm.common import documents, sliced, stored
 from ecoframe.llm.components import components
 
 #: Fragments of the n-gram order in which the overlap of a pair is counted.
@@ -19,7 +19,7 @@ PARTS = 8
 #: Sizes of one class differ by this factor at most.
 SIZE_STEP = 1.3
 _SKETCH = 8  # words of 64 bits
-_KNOWN_WORDS = 1_000_000  # hashes a task remembers
+_KNOWN_WORDS = 200_000  # hashes a task remembers
 
 _FOLD = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 
@@ -105,7 +105,7 @@ def sketch(grams: np.ndarray) -> np.ndarray:
 def _described(size: int, percent: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         shingles = Shingles(size)
-        for batch in batches:
+        for batch in sliced(batches):
             rows = []
             for i, text in zip(batch["id"], batch["text"]):
                 g = shingles(text)
@@ -119,7 +119,7 @@ def _described(size: int, percent: int) -> Callable[[Iterator[pd.DataFrame]], It
 def _parted(size: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         shingles = Shingles(size)
-        for batch in batches:
+        for batch in sliced(batches):
             rows = []
             for text in batch["text"]:
                 g = shingles(text)
