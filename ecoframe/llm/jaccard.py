@@ -70,12 +70,13 @@ def size_classes(n: int, percent: int) -> range:
 
 
 def signatures(grams: np.ndarray, percent: int) -> np.ndarray:
-    """Hashes of parts of a set, of which any two similar but unequal sets share one.
+    """Hashes of fragments of a set, of which any two similar but unequal sets share one.
 
     Two sets of a size class differ in at most d n-grams. The n-gram order is
-    cut into d // 2 + 1 fragments, so in some fragment they differ in one at
-    most. Each fragment is dealt into three by hash and signed three times,
-    leaving out one third; the third with the difference is once left out.
+    cut into d + 1 fragments and some spare ones, so more fragments than there
+    are spare ones agree. A set with no more empty fragments than spare ones
+    can leave those out and still shares another; so no signature is common
+    to sets that merely lack the same n-grams.
     """
     found = [np.empty(0, np.uint64)]
     values = _mixed(grams + np.uint64(1))
@@ -84,15 +85,14 @@ def signatures(grams: np.ndarray, percent: int) -> np.ndarray:
         differ = 2 * largest * (100 - percent) // (100 + percent)
         if not differ:
             continue  # only equal sets are similar
-        fragments = differ // 2 + 1
-        third = (grams >> np.uint64(32)) * np.uint64(fragments) >> np.uint64(32)
-        third = third.astype(np.int64) * 3 + (grams & np.uint64(0xFFFF)).astype(np.int64) % 3
-        sums = np.zeros(fragments * 3, np.uint64)
-        np.add.at(sums, third, values)
-        sums = sums.reshape(-1, 3)
-        left = sums.sum(axis=1, keepdims=True, dtype=np.uint64) - sums
-        place = np.arange(fragments * 3, dtype=np.uint64).reshape(-1, 3) + np.uint64(c << 40)
-        found.append(_mixed(_mixed(left) + place).ravel())
+        spare = (differ + 1) // 8
+        fragments = differ + 1 + spare
+        place = ((grams >> np.uint64(32)) * np.uint64(fragments) >> np.uint64(32)).astype(np.int64)
+        full, start = np.unique(place, return_index=True)  # grams are sorted, and so are their fragments
+        signed = np.zeros(fragments, np.uint64)
+        signed[full] = np.add.reduceat(values, start)
+        signed = _mixed(_mixed(signed) + np.arange(fragments, dtype=np.uint64) + np.uint64(c << 40))
+        found.append(signed[full] if fragments - len(full) <= spare else signed)
     return np.concatenate(found)
 
 
@@ -102,16 +102,29 @@ def sketch(grams: np.ndarray) -> np.ndarray:
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
-def _described(size: int, percent: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+def _class_of(grams: np.ndarray) -> int:
+    return xxhash.xxh3_64_intdigest(grams.tobytes()) - 2**63
+
+
+def _described(size: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         shingles = Shingles(size)
         for batch in sliced(batches):
-            rows = []
-            for i, text in zip(batch["id"], batch["text"]):
-                g = shingles(text)
-                rows.append((i, len(g), xxhash.xxh3_64_intdigest(g.tobytes()) - 2**63 if len(g) else None, sketch(g), signatures(g, percent).view(np.int64) if len(g) else []))
-            out = pd.DataFrame(rows, columns=["id", "n", "cls", "sketch", "signed"])
-            yield out.assign(id=out["id"].astype(object), cls=pd.Series([r[2] for r in rows], dtype="Int64"))
+            sets = [shingles(text) for text in batch["text"]]
+            cls = pd.Series([_class_of(g) if len(g) else None for g in sets], dtype="Int64", index=batch.index)
+            yield pd.DataFrame({"id": batch["id"], "n": [len(g) for g in sets], "cls": cls, "sketch": [sketch(g) for g in sets]})
+
+    return run
+
+
+def _signed(size: int, percent: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        shingles = Shingles(size)
+        for batch in sliced(batches):
+            sets = [g for g in map(shingles, batch["text"]) if len(g)]
+            signs = [signatures(g, percent).view(np.int64) for g in sets]
+            cls = np.repeat(np.array([_class_of(g) for g in sets], np.int64), [len(s) for s in signs])
+            yield pd.DataFrame({"sign": np.concatenate([*signs, np.empty(0, np.int64)]), "cls": cls})
 
     return run
 
@@ -123,7 +136,7 @@ def _parted(size: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFra
             rows = []
             for text in batch["text"]:
                 g = shingles(text)
-                cls = xxhash.xxh3_64_intdigest(g.tobytes()) - 2**63
+                cls = _class_of(g)
                 cuts = np.searchsorted(g, np.arange(1, PARTS, dtype=np.uint64) * np.uint64(2**64 // PARTS))
                 rows += [(cls, p, x.view(np.int64)) for p, x in enumerate(np.split(g, cuts)) if len(x)]
             yield pd.DataFrame(rows, columns=["cls", "part", "grams"])
@@ -166,13 +179,12 @@ def similarity_groups(docs: DataFrame, size: int = 5, percent: int = 80, id_col:
     """
     id_type = docs.schema[id_col].dataType.simpleString()
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    rows = stored(
-        texts.mapInPandas(_described(size, percent), f"id {id_type}, n long, cls long, sketch array<long>, signed array<long>"), "shingles"
-    )
+    rows = stored(texts.mapInPandas(_described(size), f"id {id_type}, n long, cls long, sketch array<long>"), "shingles")
     sets = rows.where("n > 0")
     heads = stored(sets.groupBy("cls").agg(F.min("id").alias("id"), F.min("n").alias("n"), F.min("sketch").alias("sketch")), "classes")
 
-    signed = sets.select(F.explode("signed").alias("sign"), "cls")
+    # One shuffle by signature serves both the search for shared ones and the way back to their classes.
+    signed = texts.mapInPandas(_signed(size, percent), "sign long, cls long").repartition("sign")
     shared = signed.groupBy("sign").agg(F.min("cls").alias("hub"), F.max("cls").alias("last")).where("hub < last").select("sign", "hub")
     met = stored(signed.join(shared, "sign").distinct(), "signed")
     involved = heads.join(met.select("cls").distinct(), "cls", "left_semi").select("id")
