@@ -1,25 +1,24 @@
-"""Byte-pair encoding of documents through a table of distinct words, and decoding."""
+"""Byte-pair encoding of documents through tables of distinct words, and decoding."""
 
 from __future__ import annotations
 
 import json
 import os
 import re
-import zlib
 from collections import defaultdict
 from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from ecoframe.llm.common import documents, stored
+from ecoframe.llm.common import documents
 
-#: Words that share one local word list; bounds what a task holds at once.
-BLOCK_WORDS = 4_000_000
+#: Words of the texts that share one table of distinct words.
+BLOCK_WORDS = 500_000
 
 # Byte-level vocabularies always start a new word at a space before a printed character.
 WORD_START = re.compile(r"(?= \S)")
@@ -52,120 +51,72 @@ def pieces_of(tokenizer: str) -> dict[int, bytes]:
     return pieces | {t["id"]: t["content"].encode() for t in content["added_tokens"]}
 
 
-def _word_lists(special: list[str]) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
-    """Replace each text by positions in a word list shared by a block of texts."""
+def _encoded(model: Tokenizer, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of all words in one array, and how many each word has."""
+    ids, sizes = [np.empty(0, np.int32)], []
+    for start in range(0, len(words), 10_000):
+        found = [e.ids for e in model.encode_batch_fast(words[start : start + 10_000], add_special_tokens=False)]
+        sizes += map(len, found)
+        ids.append(np.fromiter(chain.from_iterable(found), np.int32))
+    return np.concatenate(ids), np.array(sizes, np.int64)
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        split = word_splitter(special)
-        block = TaskContext.get().partitionId() << 32
-        ids, refs, at, count = [], [], defaultdict(), 0
-
-        def flush() -> pd.DataFrame:
-            n = len(ids)
-            return pd.DataFrame({
-                "block": [block] * (n + 1),
-                "id": pd.Series([*ids, None], dtype=object),
-                "refs": [*refs, None],
-                "words": [None] * n + [list(at)],
-            })
 
+def _by_word(tokenizer: str, special: list[str]) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        model, split = Tokenizer.from_str(tokenizer), word_splitter(special)
+        model.no_truncation()
+        model.no_padding()
+        known = pieces_of(tokenizer)
+        pieces = [known.get(i, b"") for i in range(max(known, default=-1) + 1)]
+
+        def assembled(ids: list, positions: list[np.ndarray], words: list[str]) -> pd.DataFrame:
+            table, sizes = _encoded(model, words)
+            starts = np.cumsum(sizes) - sizes
+            encoded, decoded = [], []
+            for at in positions:
+                n = sizes[at]
+                first = np.repeat(starts[at] - (np.cumsum(n) - n), n)
+                encoded.append(table[first + np.arange(len(first))])
+                decoded.append(b"".join(map(pieces.__getitem__, encoded[-1].tolist())).decode("utf-8", "replace"))
+            return pd.DataFrame({"id": pd.Series(ids, dtype=object), "ids": encoded, "decoded": decoded})
+
+        ids, positions, count = [], [], 0
+        table: defaultdict[str, int] = defaultdict()
+        table.default_factory = table.__len__  # a new word takes the next position
         for batch in batches:
             for i, text in zip(batch["id"], batch["text"]):
-                at.default_factory = at.__len__  # a new word takes the next position
                 words = split(text) if text else []
-                found = np.fromiter(map(at.__getitem__, words), np.int32, len(words))
                 ids.append(i)
-                refs.append(zlib.compress(found.tobytes(), 1))
+                positions.append(np.fromiter(map(table.__getitem__, words), np.int64, len(words)))
                 count += len(words)
                 if count >= BLOCK_WORDS:
-                    yield flush()
-                    block += 1
-                    ids, refs, at, count = [], [], defaultdict(), 0
+                    yield assembled(ids, positions, list(table))
+                    ids, positions, count = [], [], 0
+                    table.clear()
         if ids:
-            yield flush()
+            yield assembled(ids, positions, list(table))
 
     return run
 
 
-def _encoder(tokenizer: str) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        model = Tokenizer.from_str(tokenizer)
-        model.no_truncation()
-        model.no_padding()
-        for batch in batches:
-            found = model.encode_batch_fast(batch["word"].tolist(), add_special_tokens=False)
-            yield pd.DataFrame({"word": batch["word"], "ids": [e.ids for e in found]})
-
-    return run
-
-
-def encoded_words(words: DataFrame, tokenizer: str) -> DataFrame:
-    """Encode each distinct ``word`` once: its token ``ids`` and the ``bytes`` they decode to.
-
-    The bytes come from a join of the ids with the vocabulary, whose size the
-    tokenizer fixes.
-    """
-    rows = [(i, bytearray(b)) for i, b in pieces_of(tokenizer).items()]
-    vocabulary = words.sparkSession.createDataFrame(rows, "piece int, piece_bytes binary")
-    return (
-        words.select("word")
-        .distinct()
-        .mapInPandas(_encoder(tokenizer), "word string, ids array<int>")
-        .select("word", F.posexplode("ids").alias("at", "piece"))
-        .join(F.broadcast(vocabulary), "piece")
-        .groupBy("word")
-        .agg(F.array_sort(F.collect_list(F.struct("at", "piece", F.hex("piece_bytes").alias("hex")))).alias("p"))
-        .select("word", F.col("p")["piece"].alias("ids"), F.unhex(F.array_join(F.col("p")["hex"], "")).alias("bytes"))
-    )
-
-
-def _assembled(docs: pd.DataFrame, words: pd.DataFrame) -> pd.DataFrame:
-    """Put the ids and bytes of its words in each document's order."""
-    words = words.sort_values("at")
-    parts = words["bytes"].tolist()
-    lengths = words["ids"].str.len().to_numpy(np.int64)
-    flat = np.concatenate([*words["ids"], np.empty(0, np.int32)]).astype(np.int32)
-    starts = np.cumsum(lengths) - lengths
-    ids, texts = [], []
-    for packed in docs["refs"]:
-        refs = np.frombuffer(zlib.decompress(packed), np.int32)
-        n = lengths[refs]
-        first = np.repeat(starts[refs] - (np.cumsum(n) - n), n)
-        ids.append(flat[first + np.arange(len(first))])
-        texts.append(b"".join([parts[r] for r in refs.tolist()]).decode("utf-8", "replace"))
-    return pd.DataFrame({"id": docs["id"], "ids": ids, "decoded": texts})
-
-
 def tokenised(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Token ids of every text, and the text that they decode to.
 
     ``tokenizer`` is the JSON of a byte-level BPE tokenizer. Texts are cut
-    into words; a block of texts shares a list of its words, so each text is
-    stored as positions in that list. Every distinct word of the corpus is
-    encoded once, the results go back to the blocks that use the word, and
-    each text takes its ids by position.
+    into words. Each block of about ``BLOCK_WORDS`` words has a table of its
+    distinct words, every one of which is encoded once; each text takes its
+    ids from there by the positions of its words. Ids are decoded through the
+    table of the vocabulary's pieces. Blocks need no shuffle, and bound what a
+    task holds.
 
     Returns ``id_col``, ``ids`` (an int array, as encoding the whole text
     gives) and ``decoded``. A null or empty text has no ids and decodes to
     ''. Every row counts for itself: repeated and null ids are kept.
     """
     special = [t["content"] for t in json.loads(tokenizer)["added_tokens"]]
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     id_type = docs.schema[id_col].dataType.simpleString()
-    blocks = stored(
-        docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInPandas(
-            _word_lists(special), f"block long, id {id_type}, refs binary, words array<string>"
-        ),
-        "word-lists",
-    )
-    words = blocks.where("words is not null").select("block", F.posexplode("words").alias("at", "word"))
-    lists = words.join(encoded_words(words, tokenizer), "word").select(F.col("block").alias("list"), "at", "ids", "bytes")
-    texts = blocks.where("refs is not null").select("block", "id", "refs")
-    return (
-        texts.groupBy("block")
-        .cogroup(lists.groupBy("list"))
-        .applyInPandas(_assembled, f"id {id_type}, ids array<int>, decoded string")
-        .withColumnRenamed("id", id_col)
-    )
+    return rows.mapInPandas(_by_word(tokenizer, special), f"id {id_type}, ids array<int>, decoded string").withColumnRenamed("id", id_col)
 
 
 def read_tokenizer(folder: str | None = None, name: str = "byte_bpe_50k.json") -> str:
