@@ -15,10 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from ecoframe.llm.common import documents
+from ecoframe.llm.common import documents, map_slices
 
 #: Words of the texts that share one table of distinct words.
-BLOCK_WORDS = 500_000
+BLOCK_WORDS = 300_000
 
 # Byte-level vocabularies always start a new word at a space before a printed character.
 WORD_START = re.compile(r"(?= \S)")
@@ -63,6 +63,7 @@ def _encoded(model: Tokenizer, words: list[str]) -> tuple[np.ndarray, np.ndarray
 
 def _by_word(tokenizer: str, special: list[str]) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs the tasks in parallel
         model, split = Tokenizer.from_str(tokenizer), word_splitter(special)
         model.no_truncation()
         model.no_padding()
@@ -116,7 +117,8 @@ def tokenised(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col:
     special = [t["content"] for t in json.loads(tokenizer)["added_tokens"]]
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     id_type = docs.schema[id_col].dataType.simpleString()
-    return rows.mapInPandas(_by_word(tokenizer, special), f"id {id_type}, ids array<int>, decoded string").withColumnRenamed("id", id_col)
+    encoded = map_slices(rows, _by_word(tokenizer, special), f"id {id_type}, ids array<int>, decoded string")
+    return encoded.withColumnRenamed("id", id_col)
 
 
 def read_tokenizer(folder: str | None = None, name: str = "byte_bpe_50k.json") -> str:

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import string
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from ecoframe.sources.tables import read_input, work_dir
 
@@ -28,11 +31,20 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def sliced(batches: Iterator[pd.DataFrame], rows: int = 500) -> Iterator[pd.DataFrame]:
-    """Cut batches into smaller ones, so that what is made of one stays small."""
-    for batch in batches:
-        for start in range(0, len(batch), rows):
-            yield batch.iloc[start : start + rows]
+def map_slices(df: DataFrame, function: Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]], schema: str, rows: int = 500) -> DataFrame:
+    """``df.mapInPandas(function, schema)`` with small data frames.
+
+    Whole Arrow batches of long texts would take several times their size as
+    Python objects; only ``rows`` of them are unpacked at a time.
+    """
+    arrow = to_arrow_schema(StructType.fromDDL(schema))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        slices = (b.slice(at, rows).to_pandas(integer_object_nulls=True) for b in batches for at in range(0, b.num_rows, rows))
+        for out in function(slices):
+            yield from pa.Table.from_pandas(out, schema=arrow, preserve_index=False).to_batches()
+
+    return df.mapInArrow(run, schema)
 
 
 def ascii_lower(text: Column) -> Column:

@@ -11,7 +11,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ecoframe.llm.common import documents, sliced, stored
+from ecoframe.llm.common import documents, map_slices, stored
 from ecoframe.llm.components import components
 
 #: Fragments of the n-gram order in which the overlap of a pair is counted.
@@ -109,7 +109,7 @@ def _class_of(grams: np.ndarray) -> int:
 def _described(size: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         shingles = Shingles(size)
-        for batch in sliced(batches):
+        for batch in batches:
             sets = [shingles(text) for text in batch["text"]]
             cls = pd.Series([_class_of(g) if len(g) else None for g in sets], dtype="Int64", index=batch.index)
             yield pd.DataFrame({"id": batch["id"], "n": [len(g) for g in sets], "cls": cls, "sketch": [sketch(g) for g in sets]})
@@ -120,7 +120,7 @@ def _described(size: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.Data
 def _signed(size: int, percent: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         shingles = Shingles(size)
-        for batch in sliced(batches):
+        for batch in batches:
             sets = [g for g in map(shingles, batch["text"]) if len(g)]
             signs = [signatures(g, percent).view(np.int64) for g in sets]
             cls = np.repeat(np.array([_class_of(g) for g in sets], np.int64), [len(s) for s in signs])
@@ -132,7 +132,7 @@ def _signed(size: int, percent: int) -> Callable[[Iterator[pd.DataFrame]], Itera
 def _parted(size: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         shingles = Shingles(size)
-        for batch in sliced(batches):
+        for batch in batches:
             rows = []
             for text in batch["text"]:
                 g = shingles(text)
@@ -179,16 +179,16 @@ def similarity_groups(docs: DataFrame, size: int = 5, percent: int = 80, id_col:
     """
     id_type = docs.schema[id_col].dataType.simpleString()
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    rows = stored(texts.mapInPandas(_described(size), f"id {id_type}, n long, cls long, sketch array<long>"), "shingles")
+    rows = stored(map_slices(texts, _described(size), f"id {id_type}, n long, cls long, sketch array<long>"), "shingles")
     sets = rows.where("n > 0")
     heads = stored(sets.groupBy("cls").agg(F.min("id").alias("id"), F.min("n").alias("n"), F.min("sketch").alias("sketch")), "classes")
 
     # One shuffle by signature serves both the search for shared ones and the way back to their classes.
-    signed = texts.mapInPandas(_signed(size, percent), "sign long, cls long").repartition("sign")
+    signed = map_slices(texts, _signed(size, percent), "sign long, cls long").repartition("sign")
     shared = signed.groupBy("sign").agg(F.min("cls").alias("hub"), F.max("cls").alias("last")).where("hub < last").select("sign", "hub")
     met = stored(signed.join(shared, "sign").distinct(), "signed")
     involved = heads.join(met.select("cls").distinct(), "cls", "left_semi").select("id")
-    grams = texts.join(involved, "id", "left_semi").select("text").mapInPandas(_parted(size), "cls long, part int, grams array<long>")
+    grams = map_slices(texts.join(involved, "id", "left_semi").select("text"), _parted(size), "cls long, part int, grams array<long>")
     grams = stored(grams.dropDuplicates(["cls", "part"]), "fragments")
     facts = heads.select("cls", "n", "sketch")
 

@@ -10,7 +10,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ecoframe.llm.common import documents, stored
+from ecoframe.llm.common import documents, map_slices, stored
 
 #: Hash buckets for sequences of three UTF-8 bytes.
 BUCKETS = 1 << 15
@@ -61,7 +61,7 @@ def train_text_model(labelled: DataFrame, text_col: str = "text", language_col:
         return [], np.zeros((BUCKETS, 0))
     share = F.create_map(*[F.lit(x) for k, n in sizes.items() for x in (k, min(1.0, TRAINING_TEXTS / n))])
     sample = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share[F.col("language")] * 1_000_000)
-    counts = sample.mapInPandas(_counted, "language string, bucket long, n long").groupBy("language", "bucket").agg(F.sum("n").alias("n")).toPandas()
+    counts = map_slices(sample, _counted, "language string, bucket long, n long").groupBy("language", "bucket").agg(F.sum("n").alias("n")).toPandas()
     languages = sorted(counts["language"].unique())
     table = np.full((BUCKETS, len(languages)), 0.5)
     table[counts["bucket"], np.searchsorted(languages, counts["language"])] += counts["n"]
@@ -127,7 +127,7 @@ def identified(
     if not languages:
         return rows.select(F.col("id").alias(id_col), none.alias("language"), F.lit(0.0).alias("probability"), F.lit(False).alias("accepted"))
     id_type = docs.schema[id_col].dataType.simpleString()
-    scored = stored(rows.mapInPandas(_scored(table), f"id {id_type}, declared string, host string, fit array<double>, n long"), "language-fit")
+    scored = stored(map_slices(rows, _scored(table), f"id {id_type}, declared string, host string, fit array<double>, n long"), "language-fit")
 
     wrong = math.log((1 - _DECLARED_RIGHT) / max(1, len(languages) - 1))
     says = F.when(
