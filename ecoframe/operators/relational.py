@@ -1,4 +1,4 @@
-"""Row-level updates, deletes, bounded broadcasts, set differences and top-k."""
+"""Row-level updates, deletes, set differences and top-k."""
 
 from __future__ import annotations
 
@@ -7,12 +7,6 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Dimension tables (code lists, country areas, municipality lists) are
-# broadcast only when a count shows they are at most this many rows; larger
-# inputs fall back to a shuffle join that adaptive execution may still
-# convert at run time.
-BROADCAST_MAX_ROWS = 200_000
-
 
 def update_where(df: DataFrame, sets: Mapping[str, Column], cond: Column | None = None) -> DataFrame:
     """``UPDATE df SET c = v, ... [WHERE cond]`` as one projection.
@@ -41,32 +35,6 @@ def fill_together(df: DataFrame, cols: Sequence[str], values: Iterable[str], lab
     return update_where(df, {c: F.lit(label) for c in cols}, hit)
 
 
-# Outcome of size checks per Spark application and plan, so a dimension that
-# several jobs of one session join is counted once.
-_SIZE_CHECKS: dict[tuple[str, int, int, int], list[tuple[DataFrame, bool]]] = {}
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
-
-    The count stops after ``max_rows + 1`` rows, so checking a large table
-    costs no full scan; above the bound the join stays a shuffle join, so
-    the broadcast never grows with the data. The outcome is remembered for
-    the session per plan and input file list, so repeated jobs over the same
-    dimension check it once, and new input files are checked again.
-    """
-    files = hash(tuple(sorted(df.inputFiles())))
-    key = (df.sparkSession.sparkContext.applicationId, df.semanticHash(), files, max_rows)
-    seen = _SIZE_CHECKS.setdefault(key, [])
-    for other, small in seen:
-        if other.sameSemantics(df):
-            break
-    else:
-        small = df.limit(max_rows + 1).count() <= max_rows
-        seen.append((df, small))
-    return F.broadcast(df) if small else df
-
-
 def labelled_difference(
     a: DataFrame, b: DataFrame, key: str, labels: tuple[str, str], side_col: str = "SIDE"
 ) -> DataFrame:
@@ -99,23 +67,6 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int, rank_col: str | None =
     return top.withColumn(rank_col, F.row_number().over(w).cast("int")).orderBy(rank_col)
 
 
-def ensure_parallelism(df: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Round-robin ``df`` over ``partitions`` (default: the cluster's cores)
-    when its input is spread over fewer splits or files than that.
-
-    Meant for CPU-heavy per-row steps (such as parsing pages) over inputs
-    stored in few large files. Files are counted too because a file with one
-    row group yields one non-empty split however finely it is cut. Inputs
-    with enough files and splits, and streams, are returned unchanged.
-    """
-    if df.isStreaming:
-        return df
-    target = partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target or len(df.inputFiles()) < target:
-        return df.repartition(target)
-    return df
-
-
 def add_nullable_column(df: DataFrame, name: str, data_type: str) -> DataFrame:
     """Add column ``name`` of type ``data_type`` holding NULL, to be filled later."""
     return df.withColumn(name, F.lit(None).cast(data_type))

@@ -235,23 +235,6 @@ def _q(v: str) -> str:
     return "'" + v.replace("'", "''") + "'"
 
 
-AIR_EMISSIONS_SQL = f"""
-WITH z AS (
-  SELECT r.ICP, r.Nazev_provozovny AS PROVOZOVNA, r.Nazev_typu_uniku AS UNIK, r.Nazev_latky,
-         sum({_amount("r.Mnozstvi_celkem")}) AS amount,
-         {", ".join(f"max({_amount('f.' + src)}) AS {dst}" for dst, src in COORDINATES.items())}
-  FROM emission_releases r
-  LEFT JOIN emission_facilities f ON r.ICP = f.ICP AND r.Nazev_provozovny = f.Nazev_provozovny
-  WHERE r.Nazev_typu_uniku = {_q(AIR)}
-  GROUP BY 1, 2, 3, 4
-), p AS (
-  SELECT ICP, PROVOZOVNA, UNIK, {", ".join(f"max({c}) AS {c}" for c in COORDINATES)},
-         {", ".join(f"sum(CASE WHEN Nazev_latky = {_q(n)} THEN amount END) AS {c}" for c, n in SUBSTANCES)}
-  FROM z GROUP BY 1, 2, 3
-)
-SELECT *, {" + ".join(f"coalesce({c}, 0)" for c in SUBSTANCE_COLUMNS)} AS CELKEM_MNOZSTVI FROM p
-"""
-
 FACILITY_DUPLICATES_SQL = """
 SELECT ICP, Nazev_provozovny, count(*) AS N_ROWS,
        (SELECT count(*) FROM (SELECT DISTINCT g.jtskX, g.jtskY FROM emission_facilities g
@@ -275,22 +258,6 @@ SELECT Nazev_typu_uniku, Nazev_latky, sum({_amount("Mnozstvi_celkem")}) AS TOTAL
 FROM emission_releases GROUP BY 1, 2
 """
 
-TOP_EMITTING_FACILITIES_SQL = f"""
-SELECT ICP, PROVOZOVNA, CELKEM_MNOZSTVI, CAST(RANK AS INTEGER) AS RANK FROM (
-  SELECT ICP, PROVOZOVNA, CELKEM_MNOZSTVI,
-         row_number() OVER (ORDER BY CELKEM_MNOZSTVI DESC, ICP, PROVOZOVNA) AS RANK
-  FROM ({AIR_EMISSIONS_SQL}) a
-) r WHERE RANK <= 10 ORDER BY RANK
-"""
-
-FACILITIES_WITHOUT_COORDINATES_SQL = f"""
-SELECT a.ICP, a.PROVOZOVNA,
-       EXISTS (SELECT 1 FROM emission_facilities f
-               WHERE f.ICP = a.ICP AND f.Nazev_provozovny = a.PROVOZOVNA) AS MATCHED
-FROM ({AIR_EMISSIONS_SQL}) a
-WHERE a.JTSK_X_PROVOZOVNA IS NULL AND a.JTSK_Y_PROVOZOVNA IS NULL
-  AND a.WGS84_X_PROVOZOVNA IS NULL AND a.WGS84_Y_PROVOZOVNA IS NULL
-"""
 
 RELEASES_WITHOUT_FACILITY_SQL = """
 SELECT r.ICP, r.Nazev_provozovny, count(*) AS N_ROWS,

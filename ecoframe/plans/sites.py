@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from ecoframe.functions.numbers import plain_number
 from ecoframe.functions.text import recode, split_part
 from ecoframe.operators.quality import key_problems
-from ecoframe.operators.relational import broadcast_if_small
 from ecoframe.sources.tables import read_input, replace_table
 
 TOTAL_AREA = "TOTAL:Total area"
@@ -104,8 +103,8 @@ def sites_clean(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _sites_clean_from(sites: DataFrame, total: DataFrame, land: DataFrame) -> DataFrame:
-    total = broadcast_if_small(total.drop("ZEME_ZKRATKA_PRAC"))
-    land = broadcast_if_small(land.select("COUNTRY_CODE_EXC", "COUNTRY_AREA_EXC_FRESH_KM2"))
+    total = total.drop("ZEME_ZKRATKA_PRAC")
+    land = land.select("COUNTRY_CODE_EXC", "COUNTRY_AREA_EXC_FRESH_KM2")
     s = sites.withColumn("__cc", F.upper(F.col("COUNTRY_CODE")))
     j = s.join(total, s["__cc"] == total["COUNTRY_CODE_INC"], "left").join(
         land, s["__cc"] == land["COUNTRY_CODE_EXC"], "left"
@@ -164,7 +163,7 @@ def sites_unmatched_country(spark: SparkSession, root: str) -> DataFrame:
     per_code = sites.groupBy(F.upper("COUNTRY_CODE").alias("COUNTRY_CODE")).agg(
         F.count(F.lit(1)).alias("N_ROWS")
     )
-    total = broadcast_if_small(country_areas_total_df(areas).select("COUNTRY_CODE_INC").distinct())
+    total = country_areas_total_df(areas).select("COUNTRY_CODE_INC").distinct()
     return per_code.join(total, per_code["COUNTRY_CODE"] == total["COUNTRY_CODE_INC"], "left_anti")
 
 
@@ -194,7 +193,7 @@ def protected_area_share_df(sites: DataFrame, areas: DataFrame) -> DataFrame:
         .select("COUNTRY_CODE_INC", F.col("m.COUNTRY_AREA_INC_FRESH_KM2").alias("COUNTRY_AREA_KM2"))
     )
     j = per_country.join(
-        broadcast_if_small(latest), per_country["COUNTRY_CODE"] == latest["COUNTRY_CODE_INC"], "left"
+        latest, per_country["COUNTRY_CODE"] == latest["COUNTRY_CODE_INC"], "left"
     )
     share = F.try_divide(F.lit(100.0) * F.col("SITES_AREA_KM2"), F.nullif(F.col("COUNTRY_AREA_KM2"), F.lit(0.0)))
     return j.select("COUNTRY_CODE", "N_SITES", "SITES_AREA_KM2", "COUNTRY_AREA_KM2", share.alias("SHARE_PCT"))
@@ -209,52 +208,6 @@ def protected_area_share(spark: SparkSession, root: str) -> DataFrame:
 # DuckDB SQL over the input tables (registered as views under their names)
 # stating what the jobs above return; the tests compare both.
 
-_COUNTRY_AREAS_SQL = """
-SELECT upper(split_part(geo, ':', 1)) AS ZEME_ZKRATKA_PRAC,
-       upper(split_part(geo, ':', 2)) AS COUNTRY_NAME,
-       CASE WHEN upper(split_part(geo, ':', 1)) = 'EL' THEN 'GR'
-            ELSE upper(split_part(geo, ':', 1)) END AS {code},
-       OBS_VALUE AS {area}{extra}
-FROM country_areas
-WHERE landuse = '{landuse}'
-"""
-
-COUNTRY_AREAS_TOTAL_SQL = _COUNTRY_AREAS_SQL.format(
-    code="COUNTRY_CODE_INC", area="COUNTRY_AREA_INC_FRESH_KM2", landuse=TOTAL_AREA, extra=""
-)
-COUNTRY_AREAS_TOTAL_WITH_PERIOD_SQL = _COUNTRY_AREAS_SQL.format(
-    code="COUNTRY_CODE_INC", area="COUNTRY_AREA_INC_FRESH_KM2", landuse=TOTAL_AREA, extra=", TIME_PERIOD"
-)
-COUNTRY_AREAS_LAND_SQL = _COUNTRY_AREAS_SQL.format(
-    code="COUNTRY_CODE_EXC", area="COUNTRY_AREA_EXC_FRESH_KM2", landuse=LAND_AREA, extra=""
-)
-
-SITES_CLEAN_SQL = f"""
-WITH inc AS ({COUNTRY_AREAS_TOTAL_SQL}), exc AS ({COUNTRY_AREAS_LAND_SQL})
-SELECT inc.COUNTRY_CODE_INC, inc.COUNTRY_NAME, inc.COUNTRY_AREA_INC_FRESH_KM2,
-       exc.COUNTRY_AREA_EXC_FRESH_KM2,
-       upper(s.SITECODE) AS SITE_CODE, upper(s.SITENAME) AS SITE_NAME,
-       upper(s.SITETYPE) AS SITE_TYPE, s.AREAHA AS SITE_AREA_HA,
-       s.LENGTHKM AS SITE_LENGTH_KM, s.MARINE_AREA_PERCENTAGE AS SITE_MARINE_PER,
-       s.LATITUDE AS SITE_LATITUDE, s.LONGITUDE AS SITE_LONGITUDE,
-       CASE WHEN s.MARINE_AREA_PERCENTAGE = '' THEN '0'
-            ELSE s.MARINE_AREA_PERCENTAGE END AS SITE_MARINE_PER_0
-FROM natura_sites s
-LEFT JOIN inc ON inc.COUNTRY_CODE_INC = upper(s.COUNTRY_CODE)
-LEFT JOIN exc ON exc.COUNTRY_CODE_EXC = upper(s.COUNTRY_CODE)
-"""
-
-CZECH_SITES_SQL = f"""
-SELECT * FROM ({SITES_CLEAN_SQL}) c
-WHERE COUNTRY_CODE_INC = 'CZ'
-ORDER BY SITE_NAME NULLS LAST
-"""
-
-NATIONAL_PARK_SITES_SQL = f"""
-SELECT * FROM ({SITES_CLEAN_SQL}) c
-WHERE SITE_NAME IN ({", ".join("'" + n + "'" for n in NATIONAL_PARK_NAMES)})
-ORDER BY SITE_NAME NULLS LAST, SITE_TYPE NULLS LAST
-"""
 
 SITE_KEY_CHECK_SQL = """
 SELECT SITECODE, count(*) AS N_ROWS,
@@ -271,35 +224,3 @@ FROM natura_sites
 WHERE upper(trim(SITECODE)) <> ''
 GROUP BY 1, 2
 """
-
-SITES_UNMATCHED_COUNTRY_SQL = f"""
-SELECT upper(COUNTRY_CODE) AS COUNTRY_CODE, count(*) AS N_ROWS
-FROM natura_sites
-WHERE upper(COUNTRY_CODE) NOT IN (SELECT COUNTRY_CODE_INC FROM ({COUNTRY_AREAS_TOTAL_SQL}) t
-                                  WHERE COUNTRY_CODE_INC IS NOT NULL)
-GROUP BY 1
-"""
-
-PROTECTED_AREA_SHARE_SQL = f"""
-WITH site AS (
-  SELECT upper(trim(SITECODE)) AS code,
-         max(CASE WHEN regexp_full_match(AREAHA, '-?([0-9]+[.]?[0-9]*|[.][0-9]+)')
-                   AND CAST(AREAHA AS DOUBLE) >= 0 THEN CAST(AREAHA AS DOUBLE) END) AS ha
-  FROM natura_sites
-  WHERE upper(trim(SITECODE)) <> ''
-  GROUP BY 1
-), country AS (
-  SELECT substr(code, 1, 2) AS COUNTRY_CODE, count(*) AS N_SITES, sum(ha) / 100.0 AS SITES_AREA_KM2
-  FROM site GROUP BY 1
-), total AS ({COUNTRY_AREAS_TOTAL_WITH_PERIOD_SQL}
-), latest AS (
-  SELECT t.COUNTRY_CODE_INC, max(t.COUNTRY_AREA_INC_FRESH_KM2) AS COUNTRY_AREA_KM2
-  FROM total t
-  JOIN (SELECT COUNTRY_CODE_INC, max(TIME_PERIOD) AS p FROM total GROUP BY 1) m
-    ON m.COUNTRY_CODE_INC = t.COUNTRY_CODE_INC AND m.p = t.TIME_PERIOD
-  GROUP BY 1
-)
-SELECT c.COUNTRY_CODE, c.N_SITES, c.SITES_AREA_KM2, l.COUNTRY_AREA_KM2,
-       100.0 * c.SITES_AREA_KM2 / NULLIF(l.COUNTRY_AREA_KM2, 0) AS SHARE_PCT
-FROM country c LEFT JOIN latest l ON l.COUNTRY_CODE_INC = c.COUNTRY_CODE
-"""

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from ecoframe.functions.html import table_rows
 from ecoframe.functions.numbers import parse_int
 from ecoframe.functions.text import norm
-from ecoframe.operators.relational import broadcast_if_small, ensure_parallelism, fill_together
+from ecoframe.operators.relational import fill_together
 from ecoframe.operators.reshape import join_packed, sum_field, zip_explode
 from ecoframe.sources.csv import write_csv
 from ecoframe.sources.tables import read_input, replace_table, work_dir
@@ -56,7 +56,7 @@ def listing_records_df(pages: DataFrame, keep_order: bool = False) -> DataFrame:
     ``ID=`` address; the id is the text after the first ``ID=`` up to the
     next one, later parameters included. Repeated records stay.
     """
-    rows = ensure_parallelism(pages.select("page_id", "page_offset", "html")).select(
+    rows = pages.select("page_id", "page_offset", "html").select(
         "page_id", "page_offset", F.posexplode(table_rows("html", DATA_TABLE_CLASS)).alias("pos", "row")
     )
     cells, hrefs = F.col("row.cells"), F.col("row.hrefs")
@@ -106,7 +106,7 @@ def page_taxa(pages: DataFrame) -> DataFrame:
 
 def detail_taxa_df(pages: DataFrame) -> DataFrame:
     """Species rows of the detail pages: ``id, POS, taxon_cz, taxon_lat, taxon_cnt``."""
-    pages = ensure_parallelism(pages.filter(F.col("html").isNotNull()))
+    pages = pages.filter(F.col("html").isNotNull())
     return page_taxa(pages).select(
         "id", F.inline("taxa")
     ).select(*DETAIL_COLUMNS)
@@ -115,7 +115,7 @@ def detail_taxa_df(pages: DataFrame) -> DataFrame:
 def latest_page_taxa(pages: DataFrame) -> DataFrame:
     """Species of the most recently fetched page of each id (NULL if that fetch failed)."""
     return (
-        page_taxa(ensure_parallelism(pages))
+        page_taxa(pages)
         .groupBy("id")
         .agg(F.max_by(F.struct(F.col("taxa")), F.col("fetched_at")).alias("__t"))
         .select("id", F.col("__t.taxa").alias("taxa"))
@@ -222,7 +222,7 @@ def trees_clean_df(trees_wgs84: DataFrame, taxa_clean: DataFrame, municipalities
     only trimmed."""
     trees = trees_wgs84.drop("KRAJ", "OKRES").withColumnRenamed("POCET_SKUTECNY", "__POCET_SKUTECNY")
     taxa = taxa_clean.drop("NAZEV", "POCET_SKUTECNY").withColumnRenamed("KOD", "__KOD")
-    muni = broadcast_if_small(
+    muni = (
         municipalities.select(
             F.col("OBEC_S_ROZSIRENOU_PUSOBNOSTI").alias("__OBEC_KEY"), "OBEC",
             F.col("OKRES").alias("__OKRES"), F.col("KRAJ").alias("__KRAJ"), "LAT_OBEC", "LONG_OBEC",

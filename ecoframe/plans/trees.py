@@ -18,7 +18,7 @@ from ecoframe.functions.coords import first_point, reproject_krovak
 from ecoframe.functions.numbers import parse_int
 from ecoframe.functions.text import norm
 from ecoframe.operators.quality import profile_missing
-from ecoframe.operators.relational import broadcast_if_small, delete_where, labelled_difference
+from ecoframe.operators.relational import delete_where, labelled_difference
 from ecoframe.sources.schemas import TREE_REGISTER_COLUMNS
 from ecoframe.sources.tables import read_input, replace_table
 
@@ -79,7 +79,7 @@ def trees_wgs84_df(trees: DataFrame) -> DataFrame:
 
 def municipalities_gps_df(names: DataFrame, gps: DataFrame) -> DataFrame:
     """Municipalities with extended powers joined to their coordinates (inner)."""
-    g = broadcast_if_small(gps)
+    g = gps
     j = names.join(g, names["STROMY_KEY"] == g["GPS_KEY"], "inner")
     return j.select(*MUNICIPALITY_COLUMNS)
 
@@ -162,7 +162,7 @@ def register_municipality_reconcile(spark: SparkSession, root: str) -> DataFrame
     """Register municipality names with no municipality position, with object counts."""
     t = trees_sjtsk_df(tree_inputs(spark, root))
     per_name = t.groupBy("OBEC_S_ROZSIRENOU_PUSOBNOSTI").agg(F.count(F.lit(1)).alias("N_OBJECTS"))
-    known = broadcast_if_small(
+    known = (
         municipalities_gps_df(*municipality_inputs(spark, root)).select(
             F.col("OBEC_S_ROZSIRENOU_PUSOBNOSTI").alias("__name")
         ).distinct()

@@ -8,8 +8,8 @@ Result tables are written as tables of the session catalog, with their
 files in the cluster's shared folder: ``spark.ecoframe.tableRoot`` when set,
 else the checkpoint folder (``spark.checkpoint.dir``), else the warehouse.
 Each run writes under its own subfolder (keyed by the Spark application
-id), so a "replace" only ever overwrites what the same run wrote, and a
-table left behind by an earlier run is never deleted.
+id) and every version of a table a folder of its own, so no written data is
+ever overwritten or deleted.
 """
 
 from __future__ import annotations
@@ -51,6 +51,8 @@ def table_location(spark: SparkSession, name: str) -> str:
 def replace_table(df: DataFrame, name: str) -> DataFrame:
     """Create or replace table ``name`` with ``df`` and return the stored table.
 
+    Every version has a fresh folder, so results that were read from an
+    earlier one stay readable; clear old folders when the run has ended.
     Reading the stored table back cuts the lineage: later plans start from
     the written files instead of recomputing ``df``.
     """
@@ -58,7 +60,7 @@ def replace_table(df: DataFrame, name: str) -> DataFrame:
     (
         df.write.mode("overwrite")
         .format("parquet")
-        .option("path", table_location(spark, name))
+        .option("path", f"{table_location(spark, name)}-{uuid.uuid4().hex}")
         .saveAsTable(name)
     )
     return spark.table(name)

@@ -4,7 +4,6 @@ from pyspark.sql import functions as F
 
 from ecoframe.operators.quality import key_problems, profile_missing, repeated_groups, rows_of_repeated_groups
 from ecoframe.operators.relational import (
-    broadcast_if_small,
     delete_where,
     fill_together,
     labelled_difference,
@@ -64,18 +63,3 @@ def test_repeated_rows_with_a_hot_key(spark):
     assert out.count() == 304
     plan = out._jdf.queryExecution().executedPlan().toString()
     assert "Window" not in plan
-
-
-def test_broadcast_only_when_small(spark):
-    small = spark.range(10)
-    big = spark.range(1000)
-    assert "broadcast" in broadcast_if_small(small, 100)._jdf.queryExecution().logical().toString().lower()
-    assert "broadcast" not in broadcast_if_small(big, 100)._jdf.queryExecution().logical().toString().lower()
-
-
-def test_size_check_is_redone_for_new_files(spark, tmp_path):
-    folder = str(tmp_path / "dim")
-    spark.range(5).write.parquet(folder)
-    assert "broadcast" in broadcast_if_small(spark.read.parquet(folder), 10)._jdf.queryExecution().logical().toString().lower()
-    spark.range(100).write.mode("append").parquet(folder)
-    assert "broadcast" not in broadcast_if_small(spark.read.parquet(folder), 10)._jdf.queryExecution().logical().toString().lower()
