@@ -70,7 +70,12 @@ def rows_of_repeated_groups(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     key never has to fit in one task: the semi join streams its rows, and
     adaptive execution splits a skewed partition.
     """
-    reps = repeated_groups(df, keys).select(*[F.col(k).alias(f"__k{i}") for i, k in enumerate(keys)])
+    return rows_of_groups(df, repeated_groups(df, keys), keys)
+
+
+def rows_of_groups(df: DataFrame, groups: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Every row of ``df`` whose ``keys`` are in ``groups`` (NULL matching NULL)."""
+    reps = groups.select(*[F.col(k).alias(f"__k{i}") for i, k in enumerate(keys)])
     cond = None
     for i, k in enumerate(keys):
         c = F.col(k).eqNullSafe(F.col(f"__k{i}"))
