@@ -17,19 +17,20 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from ecoframe.plans import emissions, impacts, overlay, pressure, sites, taxa, trees
+from ecoframe.streaming import taxa_stream
 
-MODULES = (sites, impacts, pressure, overlay, emissions, trees, taxa)
+MODULES = (sites, impacts, pressure, overlay, emissions, trees, taxa, taxa_stream)
 
 
 def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """Every public ``(spark, root)`` job of the plan modules, by name."""
+    """Every public job, by name: a function of ``(spark, root)`` that returns a DataFrame."""
     found = {}
     for module in MODULES:
         for name, fn in vars(module).items():
             if name.startswith("_") or not inspect.isfunction(fn) or fn.__module__ != module.__name__:
                 continue
-            params = list(inspect.signature(fn).parameters)
-            if params[:2] == ["spark", "root"]:
+            signature = inspect.signature(fn)
+            if list(signature.parameters)[:2] == ["spark", "root"] and signature.return_annotation == "DataFrame":
                 found[name] = fn
     return found
 

@@ -17,15 +17,17 @@ join is then many-to-one on (ICP, name).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ecoframe.functions.numbers import decimal_comma
+from ecoframe.functions.numbers import decimal_comma, safe_ratio
+from ecoframe.functions.text import map_labels
 from ecoframe.operators.relational import top_k
 from ecoframe.operators.reshape import pivot_fixed, row_total
 from ecoframe.sources.tables import read_input, replace_table
 
 AIR = "Úniky do ovzduší"
+KG_PER_UNIT = {"kg/rok": 1.0, "t/rok": 1000.0}
 
 # Output column and reported substance name of the 59 pivoted substances,
 # in output order.
@@ -269,6 +271,29 @@ GROUP BY r.ICP, r.Nazev_provozovny
 """
 
 
+def facility_release_changes_df(releases: DataFrame) -> DataFrame:
+    """Release to air per facility, substance and year in kilograms, beside the last earlier year with an amount.
+
+    Rows with another unit or no amount add nothing. Years are few per
+    facility and substance, so the window holds little.
+    """
+    key = ["ICP", "Nazev_latky"]
+    kilograms = decimal_comma("Mnozstvi_celkem") * map_labels("Jednotka", KG_PER_UNIT)
+    years = releases.where(F.col("Nazev_typu_uniku") == AIR).groupBy(*key, "Rok").agg(F.sum(kilograms).alias("AMOUNT_KG"))
+    earlier = Window.partitionBy(*key).orderBy("Rok").rowsBetween(Window.unboundedPreceding, -1)
+    known = F.when(F.col("AMOUNT_KG").isNotNull(), F.struct("Rok", "AMOUNT_KG"))
+    return years.withColumn("before", F.last(known, ignorenulls=True).over(earlier)).select(
+        *key, "Rok", "AMOUNT_KG",
+        F.col("before.Rok").alias("PREV_ROK"), F.col("before.AMOUNT_KG").alias("PREV_KG"),
+        safe_ratio("AMOUNT_KG", "before.AMOUNT_KG").alias("RATIO"),
+    )
+
+
+def facility_release_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Year-on-year change of each facility's releases to air per substance."""
+    return facility_release_changes_df(read_input(spark, root, "emission_releases"))
+
+
 def air_releases_by_year_df(releases: DataFrame) -> DataFrame:
     """Releases to air per reporting year and substance: total amount, rows
     and reporting facilities."""

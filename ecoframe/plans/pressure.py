@@ -20,6 +20,7 @@ from ecoframe.functions.codes import pattern_weight
 from ecoframe.functions.numbers import safe_ratio
 from ecoframe.functions.text import norm
 from ecoframe.operators.relational import top_k
+from ecoframe.plans.impacts import code_list_df, coded_impacts_df, impact_inputs
 from ecoframe.sources.tables import create_table, read_input
 
 HABITAT_SITES = "EVL"
@@ -75,11 +76,9 @@ def pressure_vs_reported_impacts(spark: SparkSession, root: str) -> DataFrame:
     The clean impacts are reduced to one row per (site, code) before the join,
     so the join sees at most one row per code and site whatever the skew.
     """
-    from ecoframe.plans.impacts import clean_impacts
-
     idx = pressure_index(read_input(spark, root, "site_overlays"), HABITAT_SITES)
-    clean = clean_impacts(spark, root)
-    per_code = clean.groupBy("SITECODE", "IMPACTCODE").agg(
+    impacts, codes, _ = impact_inputs(spark, root)
+    per_code = coded_impacts_df(impacts, code_list_df(codes)).groupBy("SITECODE", "IMPACTCODE").agg(
         F.max(F.coalesce(F.col("L1_CODE") == F.lit("H"), F.lit(False))).alias("h"),
         F.max((F.col("IMPACT_TYPE") == F.lit("N")) & (F.col("INTENSITY") == F.lit("HIGH"))).alias("nh"),
     )

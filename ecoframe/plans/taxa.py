@@ -16,13 +16,14 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ecoframe.functions.html import table_rows
 from ecoframe.functions.numbers import parse_int
 from ecoframe.functions.text import norm
 from ecoframe.operators.relational import fill_together
 from ecoframe.operators.reshape import join_packed, sum_field, zip_explode
-from ecoframe.sources.csv import write_csv
+from ecoframe.sources.csv import read_text_csv, write_csv
 from ecoframe.sources.tables import read_input, replace_table, work_dir
 
 SPECIES_FORM = "frm_strom_druhy"
@@ -32,6 +33,8 @@ NOT_STATED = "NEUVEDENO"
 LIST_SEP = "; "
 
 LISTING_COLUMNS = ["page_id", "ROW_NO", "kod", "id", "nazev", "pocet_skutecny"]
+EXPORT_COLUMNS = ["kod", "id", "nazev", "pocet_skutecny"]
+PAGE_ORDER = ["page_offset", "page_id", "ROW_NO"]
 DETAIL_COLUMNS = ["id", "POS", "taxon_cz", "taxon_lat", "taxon_cnt"]
 TAXA_FULL_COLUMNS = [
     "kod", "id", "nazev", "taxon_cz", "taxon_lat", "taxon_cnt", "taxon_cnt_sum",
@@ -241,32 +244,46 @@ def trees_clean_df(trees_wgs84: DataFrame, taxa_clean: DataFrame, municipalities
 # ---------------------------------------------------------------- jobs
 
 
-def listing_records(spark: SparkSession, root: str) -> DataFrame:
-    """Records of the listing pages; also written as CSV (kod, id, nazev,
-    pocet_skutecny) in page-offset and row order under the checkpoint folder."""
+def listing_records(spark: SparkSession, root: str, csv_path: str | None = None) -> DataFrame:
+    """Records of the listing pages; writes table LISTING_RECORDS and a CSV.
+
+    The CSV (kod, id, nazev, pocet_skutecny) is in page-offset and row order, in
+    the new folder ``csv_path`` or else in a fresh one under the checkpoint
+    folder. It is written from the stored table, so pages are parsed once.
+    """
     listing, _ = taxa_inputs(spark, root)
-    records = listing_records_df(listing, keep_order=True)
-    write_csv(
-        records,
-        work_dir(spark, "stromy_kod_id_nazev_pocet"),
-        ["kod", "id", "nazev", "pocet_skutecny"],
-        order_by=["page_offset", "page_id", "ROW_NO"],
-    )
+    records = replace_table(listing_records_df(listing, keep_order=True), "LISTING_RECORDS")
+    write_csv(records, csv_path or work_dir(spark, "stromy_kod_id_nazev_pocet"), EXPORT_COLUMNS, order_by=PAGE_ORDER)
     return records.select(*LISTING_COLUMNS)
 
 
+def listing_export_check(spark: SparkSession, root: str) -> DataFrame:
+    """Read the exported listing back and count the records that only one side holds."""
+    path = work_dir(spark, "stromy_kod_id_nazev_pocet")
+    records = listing_records(spark, root, path)
+    read = read_text_csv(spark, path, StructType.fromDDL(", ".join(f"{c} string" for c in EXPORT_COLUMNS)))
+    sides = records.select(*EXPORT_COLUMNS, F.lit(1).alias("a"), F.lit(0).alias("b")).union(read.select("*", F.lit(0), F.lit(1)))
+    counts = sides.fillna("").groupBy(*EXPORT_COLUMNS).agg(F.sum("a").alias("a"), F.sum("b").alias("b"))
+    totals = {
+        "N_RECORDS": F.col("a"),
+        "N_READ": F.col("b"),
+        "N_ONLY_RECORDS": F.greatest(F.col("a") - F.col("b"), F.lit(0)),
+        "N_ONLY_READ": F.greatest(F.col("b") - F.col("a"), F.lit(0)),
+    }
+    return counts.agg(*[F.coalesce(F.sum(n), F.lit(0)).cast("long").alias(name) for name, n in totals.items()])
+
+
 def detail_taxa(spark: SparkSession, root: str) -> DataFrame:
     """Species rows of the stored detail pages."""
     _, detail = taxa_inputs(spark, root)
     return detail_taxa_df(detail)
 
 
-def taxa_full(spark: SparkSession, root: str) -> DataFrame:
-    """Records with packed species and count check; also written as CSV
-    stromy_taxony_FULL in listing order under the checkpoint folder."""
-    full = taxa_full_df(*taxa_inputs(spark, root), keep_order=True)
-    order = ["page_offset", "page_id", "ROW_NO"]
-    write_csv(full, work_dir(spark, "stromy_taxony_FULL"), TAXA_FULL_COLUMNS, order_by=order)
+def taxa_full(spark: SparkSession, root: str, csv_path: str | None = None) -> DataFrame:
+    """Records with packed species and count check; writes table TAXONY_FULL
+    and from it a CSV in listing order (see :func:`listing_records`)."""
+    full = replace_table(taxa_full_df(*taxa_inputs(spark, root), keep_order=True), "TAXONY_FULL")
+    write_csv(full, csv_path or work_dir(spark, "stromy_taxony_FULL"), TAXA_FULL_COLUMNS, order_by=PAGE_ORDER)
     return full.select(*TAXA_FULL_COLUMNS)
 
 
@@ -342,6 +359,14 @@ def trees_clean(spark: SparkSession, root: str) -> DataFrame:
     return replace_table(trees_clean_plan(spark, root), "PAMATNE_STROMY_CLEAN")
 
 
+def trees_of_species(spark: SparkSession, root: str, text: str = "lípa") -> DataFrame:
+    """Memorial trees whose Czech or Latin species name contains ``text``, in any case, with their positions."""
+    wanted = F.upper(F.lit(text))
+    named = F.contains(F.upper("TAXON_CZ"), wanted) | F.contains(F.upper("TAXON_LAT"), wanted)
+    rows = trees_clean_plan(spark, root).where(named).dropDuplicates(["KOD", "TAXON_CZ", "TAXON_LAT"])
+    return rows.select("KOD", "TAXON_CZ", "TAXON_LAT", "NAZEV", "LAT_WGS84_STROM", "LONG_WGS84_STROM")
+
+
 def taxon_counts(spark: SparkSession, root: str) -> DataFrame:
     """Rows per species of the final tree table, most common first."""
     t = trees_clean_plan(spark, root)

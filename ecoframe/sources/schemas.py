@@ -7,6 +7,7 @@ job may rely on.
 """
 
 from pyspark.sql.types import (
+    ArrayType,
     DoubleType,
     IntegerType,
     LongType,
@@ -105,6 +106,17 @@ EMISSION_RELEASES = StructType(
     )
 )
 
+SITE_BOUNDARIES = (
+    StructType()
+    .add("ring_id", "long").add("dataset", "string").add("SITECODE", "string").add("NAZEV", "string")
+    .add("ROZL", "double").add("part_no", "integer").add("hole", "boolean")
+    .add("points", ArrayType(StructType().add("x", "double").add("y", "double")))
+)
+
+SOURCE_ZONES = (
+    StructType().add("ICP", "string").add("Nazev_provozovny", "string").add("layer", "string").add("radius_m", "double")
+)
+
 SCHEMAS: dict[str, StructType] = {
     "natura_sites": NATURA_SITES,
     "country_areas": COUNTRY_AREAS,
@@ -118,4 +130,6 @@ SCHEMAS: dict[str, StructType] = {
     "municipality_gps": MUNICIPALITY_GPS,
     "emission_facilities": EMISSION_FACILITIES,
     "emission_releases": EMISSION_RELEASES,
+    "site_boundaries": SITE_BOUNDARIES,
+    "source_zones": SOURCE_ZONES,
 }

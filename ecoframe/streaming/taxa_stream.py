@@ -21,7 +21,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ecoframe.plans.taxa import DETAIL_COLUMNS, page_taxa
 from ecoframe.sources.schemas import TREE_DETAIL_PAGES
-from ecoframe.sources.tables import replace_table
+from ecoframe.sources.tables import replace_table, work_dir
+
+VERSIONS = "id string, fetched_at timestamp, taxa array<struct<POS: int, taxon_cz: string, taxon_lat: string, taxon_cnt: bigint>>"
 
 
 def start_taxa_stream(
@@ -55,7 +57,7 @@ def start_taxa_stream(
 
 def current_taxa(spark: SparkSession, versions: str) -> DataFrame:
     """Species rows of the latest stored version of every page id."""
-    stored = spark.read.parquet(versions)
+    stored = spark.read.schema(VERSIONS).parquet(versions)
     latest = stored.groupBy("id").agg(
         F.max_by(F.struct(F.col("taxa")), F.col("fetched_at")).alias("__t")
     )
@@ -86,3 +88,14 @@ def materialize_current_taxa(spark: SparkSession, versions: str, name: str = "TA
     history.
     """
     return replace_table(current_taxa(spark, versions), name)
+
+
+def taxa_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the stored detail pages of ``root``; writes table TAXA_CURRENT.
+
+    The pages are read where they are, as one file or a folder of files.
+    """
+    base = work_dir(spark, "taxa_stream")
+    query = start_taxa_stream(spark, f"{root.rstrip('/')}/tree_detail_pages.parquet*", f"{base}/versions", f"{base}/checkpoint")
+    query.awaitTermination()
+    return materialize_current_taxa(spark, f"{base}/versions")
