@@ -7,7 +7,7 @@ from collections import defaultdict
 from collections.abc import Callable, Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -185,18 +185,24 @@ def _merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return out
 
 
-def _scan(phrases: Phrases, text_col: str) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _scan(phrases: Phrases, text_col: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [words_of(t) for t in batch[text_col]]
-            found, hits = phrases.search(texts)
-            items, spans = batch["found_items"].tolist(), batch["found_spans"].tolist()
+            texts = batch.column(text_col).to_pylist()
+            words = [words_of(t) for t in texts]
+            found, hits = phrases.search(words)
+            items, spans = batch.column("found_items").to_pylist(), batch.column("found_spans").to_pylist()
             for d, new in enumerate(found):
                 if new:
                     items[d] = sorted({*items[d], *new})
                     old = [(s["start"], s["end"]) for s in spans[d]]
-                    spans[d] = [{"start": a, "end": b} for a, b in _merged([*old, *_spans(batch[text_col].iloc[d], hits[d])])]
-            yield batch.assign(n_words=[len(t) for t in texts], found_items=items, found_spans=spans)
+                    spans[d] = [{"start": a, "end": b} for a, b in _merged([*old, *_spans(texts[d], hits[d])])]
+            # All other columns pass unchanged.
+            for name, values in (("n_words", list(map(len, words))), ("found_items", items), ("found_spans", spans)):
+                at = batch.schema.get_field_index(name)
+                field = batch.schema.field(at)
+                batch = batch.set_column(at, field, pa.array(values, field.type))
+            yield batch
 
     return run
 
@@ -227,10 +233,10 @@ def benchmark_hits(
         part.append((item, text))
         chars += len(text or "")
         if chars >= BENCHMARK_CHARS:
-            docs = docs.mapInPandas(_scan(Phrases(part, size), text_col), docs.schema)
+            docs = docs.mapInArrow(_scan(Phrases(part, size), text_col), docs.schema)
             part, chars, passes = [], 0, passes + 1
     if part or not passes:
-        docs = docs.mapInPandas(_scan(Phrases(part, size), text_col), docs.schema)
+        docs = docs.mapInArrow(_scan(Phrases(part, size), text_col), docs.schema)
     return docs
 
 

@@ -101,6 +101,8 @@ def test_benchmark_passages(spark, docs, empty):
     assert rows[9]["found_items"] == ["a"] and len(rows[9]["clean"].split()) == 2980
     assert rows[7]["found_items"] == ["b"] and rows[7]["clean"] == ""
     assert rows[1]["found_items"] == [] and rows[4]["n_words"] == 0
+    large = spark.createDataFrame([(2**60 + 1, "x"), (None, "y")], "doc_id long, text string").coalesce(1)
+    assert {r["doc_id"] for r in decontamination.benchmark_hits(large, bench).collect()} == {2**60 + 1, None}
     assert decontamination.benchmark_hits(empty, bench).count() == 0
     assert decontamination.benchmark_hits(docs, bench.limit(0)).count() == docs.count()
 
