@@ -7,7 +7,7 @@ import os
 import re
 from collections import defaultdict
 from collections.abc import Callable, Iterator
-from itertools import chain
+from itertools import chain, islice
 
 import numpy as np
 import pandas as pd
@@ -17,8 +17,10 @@ from tokenizers import Tokenizer
 
 from ecoframe.llm.common import documents, map_slices
 
-#: Words of the texts that share one table of distinct words.
+#: Words of the texts that are put together at a time.
 BLOCK_WORDS = 300_000
+#: A task's table of distinct words starts afresh beyond this many.
+TABLE_WORDS = 500_000
 
 # Byte-level vocabularies always start a new word at a space before a printed character.
 WORD_START = re.compile(r"(?= \S)")
@@ -70,20 +72,28 @@ def _by_word(tokenizer: str, special: list[str]) -> Callable[[Iterator[pd.DataFr
         known = pieces_of(tokenizer)
         pieces = [known.get(i, b"") for i in range(max(known, default=-1) + 1)]
 
-        def assembled(ids: list, positions: list[np.ndarray], words: list[str]) -> pd.DataFrame:
-            table, sizes = _encoded(model, words)
+        table: defaultdict[str, int] = defaultdict()
+        table.default_factory = table.__len__  # a new word takes the next position
+        no_words = np.empty(0, np.int32), np.empty(0, np.int64)
+        word_ids, sizes = no_words
+
+        def assembled(ids: list, positions: list[np.ndarray]) -> pd.DataFrame:
+            nonlocal word_ids, sizes
+            new_ids, new_sizes = _encoded(model, list(islice(table, len(sizes), None)))
+            word_ids, sizes = np.concatenate([word_ids, new_ids]), np.concatenate([sizes, new_sizes])
             starts = np.cumsum(sizes) - sizes
             encoded, decoded = [], []
             for at in positions:
                 n = sizes[at]
                 first = np.repeat(starts[at] - (np.cumsum(n) - n), n)
-                encoded.append(table[first + np.arange(len(first))])
+                encoded.append(word_ids[first + np.arange(len(first))])
                 decoded.append(b"".join(map(pieces.__getitem__, encoded[-1].tolist())).decode("utf-8", "replace"))
+            if len(table) > TABLE_WORDS:
+                table.clear()
+                word_ids, sizes = no_words
             return pd.DataFrame({"id": pd.Series(ids, dtype=object), "ids": encoded, "decoded": decoded})
 
         ids, positions, count = [], [], 0
-        table: defaultdict[str, int] = defaultdict()
-        table.default_factory = table.__len__  # a new word takes the next position
         for batch in batches:
             for i, text in zip(batch["id"], batch["text"]):
                 words = split(text) if text else []
@@ -91,11 +101,10 @@ def _by_word(tokenizer: str, special: list[str]) -> Callable[[Iterator[pd.DataFr
                 positions.append(np.fromiter(map(table.__getitem__, words), np.int64, len(words)))
                 count += len(words)
                 if count >= BLOCK_WORDS:
-                    yield assembled(ids, positions, list(table))
+                    yield assembled(ids, positions)
                     ids, positions, count = [], [], 0
-                    table.clear()
         if ids:
-            yield assembled(ids, positions, list(table))
+            yield assembled(ids, positions)
 
     return run
 
@@ -104,11 +113,12 @@ def tokenised(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col:
     """Token ids of every text, and the text that they decode to.
 
     ``tokenizer`` is the JSON of a byte-level BPE tokenizer. Texts are cut
-    into words. Each block of about ``BLOCK_WORDS`` words has a table of its
-    distinct words, every one of which is encoded once; each text takes its
-    ids from there by the positions of its words. Ids are decoded through the
-    table of the vocabulary's pieces. Blocks need no shuffle, and bound what a
-    task holds.
+    into words. Each task keeps a table of distinct words, every one of which
+    is encoded once; each text takes its ids from there by the positions of
+    its words. Ids are decoded through the table of the vocabulary's pieces.
+    This needs no shuffle. Texts are put together in blocks of about
+    ``BLOCK_WORDS`` words and the table is emptied beyond ``TABLE_WORDS``,
+    which bounds what a task holds.
 
     Returns ``id_col``, ``ids`` (an int array, as encoding the whole text
     gives) and ``decoded``. A null or empty text has no ids and decodes to
