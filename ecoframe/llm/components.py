@@ -27,3 +27,18 @@ def components(links: DataFrame) -> DataFrame:
         labels = new.select("node", "component")
         if new.where("component <> old").isEmpty():
             return labels
+
+
+def merged(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """``groups`` (node, component) after further ``links`` (a, b) have joined some of them.
+
+    Only the components that the new links touch are labelled again, each as
+    one node. Nodes that ``groups`` lacks are added.
+    """
+    ends = links.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    known = groups.union(ends.join(groups, "node", "left_anti").select("node", F.col("node").alias("component")))
+    known = stored(known, "labels")
+    one, two = (known.select(F.col("node").alias(end), F.col("component").alias(f"home_{end}")) for end in ("a", "b"))
+    between = links.join(one, "a").join(two, "b").where("home_a <> home_b").select(F.col("home_a").alias("a"), F.col("home_b").alias("b"))
+    moves = components(between).select(F.col("node").alias("component"), F.col("component").alias("to"))
+    return stored(known.join(moves, "component", "left").select("node", F.coalesce("to", "component").alias("component")), "labels")

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ecoframe.llm.common import documents, map_slices, stored
-from ecoframe.llm.components import components
+from ecoframe.llm.components import components, merged
 
 #: Fragments of the n-gram order in which the overlap of a pair is counted.
 PARTS = 8
@@ -201,12 +201,11 @@ def similarity_groups(docs: DataFrame, size: int = 5, percent: int = 80, id_col:
     near = spokes.join(facts.alias("x"), "cls").join(facts.alias("y"), F.col("hub") == F.col("y.cls")).where(_may_be_similar("x", "y", percent))
     near = stored(pairs_of(near), "near")
     one = near.groupBy("b", "nb").agg(F.min(F.struct("a", "na")).alias("x")).select("x.a", "b", "x.na", "nb")
-    links = stored(_similar(one, grams, percent), "similar")
-    groups = components(links)
+    groups = components(_similar(one, grams, percent))
     home = [groups.select(F.col("node").alias(k), F.col("component").alias(f"home_{k}")) for k in ("a", "b")]
     rest = near.join(home[0], "a", "left").join(home[1], "b", "left").where(~F.col("home_a").eqNullSafe(F.col("home_b")) | F.col("home_a").isNull())
-    links = stored(links.union(_similar(rest.join(one, ["a", "b"], "left_anti").select("a", "b", "na", "nb"), grams, percent)), "similar")
-    groups = components(links)
+    more = _similar(rest.join(one, ["a", "b"], "left_anti").select("a", "b", "na", "nb"), grams, percent)
+    groups = merged(groups, stored(more, "similar"))
 
     for one_per_group in (True, False):
         members = met.join(groups, F.col("cls") == F.col("node"), "left").select("sign", "cls", F.coalesce("component", "cls").alias("component"))
@@ -221,8 +220,7 @@ def similarity_groups(docs: DataFrame, size: int = 5, percent: int = 80, id_col:
         cross = pairs_of(x.join(y, other & _may_be_similar("x", "y", percent)))
         more = stored(_similar(cross, grams, percent), "similar")
         if not more.isEmpty():
-            links = links.union(more)
-            groups = components(links)
+            groups = merged(groups, more)
 
     least = heads.join(groups, F.col("cls") == F.col("node")).groupBy("component").agg(F.min("id").alias("least"))
     labels = groups.join(least, "component").select(F.col("node").alias("cls"), "least")
