@@ -65,7 +65,8 @@ def _writer(folder: str, date: str):
                     path = f"{top}/{uuid.uuid4().hex}.warc.gz"
                     out = store.open_output_stream(path, compression=None)
                     files.append(path.removeprefix(top + "/"))
-                out.write(record(r.record_type, r.record_id, r.target_uri or "", date, r.payload or b"", r.payload_digest, r.refers_to))
+                payload_digest = base64.b32encode(bytes.fromhex(r.sha1)).decode()
+                out.write(record(r.record_type, r.record_id, r.target_uri or "", date, r.payload or b"", payload_digest, r.refers_to))
                 if out.tell() >= FILE_BYTES:
                     out.close()
                     out = None
@@ -91,15 +92,14 @@ def write_archives(pages: DataFrame, date: str) -> DataFrame:
         folder = "file://" + folder.removeprefix("file:")
     store, top = fs.FileSystem.from_uri(folder)
     store.create_dir(top)
-    base32 = F.udf(lambda h: base64.b32encode(bytes.fromhex(h)).decode(), "string")
     rows = pages.select("record_id", "target_uri", "order", F.coalesce("payload", F.lit(b"")).alias("payload")).withColumn("sha1", F.sha1("payload"))
     first = rows.groupBy("sha1").agg(F.max_by("record_id", "order").alias("held"))
     typed = rows.join(first, "sha1").select(
         F.when(F.col("record_id") == F.col("held"), "response").otherwise("revisit").alias("record_type"),
         "record_id",
         "target_uri",
-        "payload",
-        base32("sha1").alias("payload_digest"),
+        F.when(F.col("record_id") == F.col("held"), F.col("payload")).alias("payload"),  # a revisit has none
+        "sha1",
         F.when(F.col("record_id") != F.col("held"), F.col("held")).alias("refers_to"),
     )
     return stored(typed.mapInPandas(_writer(folder, date), "file string"), "warc-files")
@@ -182,7 +182,7 @@ def records(stream: BinaryIO) -> Iterator[dict]:
             payload = block.partition(b"\r\n\r\n")[2] if headers.get("content-type", "").startswith("application/http") else block
             if member.finish() != b"\r\n\r\n":
                 row["problem"] = "the record does not end where its length says"
-            elif headers.get("warc-block-digest", f"sha1:{digest(block)}") != f"sha1:{digest(block)}":
+            elif (stated := headers.get("warc-block-digest")) and stated != f"sha1:{digest(block)}":
                 row["problem"] = "the block digest differs"
             elif row["record_type"] != "revisit":
                 row["payload"] = payload
@@ -228,7 +228,9 @@ def read_archives(files: DataFrame) -> DataFrame:
 
 def resolved(found: DataFrame) -> DataFrame:
     """Add ``payload_bytes``: a record's own payload size, or that of the record it refers to."""
-    sizes = found.select("record_id", "record_type", "refers_to", "payload_digest", "problem", F.octet_length("payload").cast("long").alias("own"))
+    sizes = stored(
+        found.select("record_id", "record_type", "refers_to", "payload_digest", "problem", F.octet_length("payload").cast("long").alias("own")), "warc-records"
+    )
     held = sizes.where("record_type = 'response'").groupBy(F.col("record_id").alias("held")).agg(F.max("own").alias("held_bytes"))
     return sizes.join(held, F.col("refers_to") == F.col("held"), "left").select(
         "record_id", "record_type", "refers_to", "payload_digest", "problem", F.coalesce("own", "held_bytes").alias("payload_bytes")
