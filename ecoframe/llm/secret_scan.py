@@ -9,6 +9,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ecoframe.llm.common import stored
+
 #: Labelled findings that a forest is fitted on, about.
 TRAINING_FINDINGS = 20_000
 #: Documents in which a word must occur to count as a dictionary word.
@@ -105,3 +107,17 @@ def judged(findings: DataFrame, forest: PipelineModel, threshold: float = 0.5) -
     """Add ``score``, the share of trees' votes for a secret, and ``is_secret`` to described findings."""
     scored = forest.transform(findings).withColumn("score", vector_to_array("votes")[1])
     return scored.withColumn("is_secret", F.col("score") >= threshold).drop("features", "votes", "rawPrediction", "prediction")
+
+
+def find_secrets(docs: DataFrame, labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", path_col: str | None = None) -> DataFrame:
+    """Every candidate of ``docs`` with the verdict of a forest trained on ``labelled``.
+
+    ``labelled`` has lines of ``text`` that hold one finding each, and
+    ``is_secret``, what a reviewer said of it. Candidates are described against
+    the dictionary of ``docs``, which is written to shared storage once, as are
+    the candidates. Columns: those of :func:`candidates` and :func:`judged`.
+    """
+    words = stored(dictionary(docs, text_col), "dictionary")
+    findings = stored(described(candidates(labelled, "is_secret"), words), "findings")
+    found = stored(candidates(docs, id_col, text_col, path_col), "candidates")
+    return judged(described(found, words), train_forest(findings))
