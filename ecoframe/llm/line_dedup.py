@@ -85,12 +85,41 @@ def _aligned(min_words: int):
     return run
 
 
+# Multiplies the hash of a run once per line; odd, so that it has an inverse.
+_BASE = 0x9E3779B97F4A7C15
+
+
+def run_hashes(lines: np.ndarray, words: np.ndarray, min_words: int) -> np.ndarray:
+    """Hashes of the shortest runs of lines with ``min_words`` words, from each line down and up.
+
+    Every line of a passage that long lies in a run that the passage holds
+    whole: the one down from its first line, or the one up from the line itself.
+    """
+    total = np.concatenate([[0], np.cumsum(words, dtype=np.int64)])
+    at, need = np.flatnonzero(words), max(1, min_words)
+    start = np.concatenate([at, np.searchsorted(total, total[at + 1] - need, "right") - 1])
+    end = np.concatenate([np.searchsorted(total, total[at] + need), at + 1])
+    whole = (start >= 0) & (end < len(total))
+    start, end = start[whole], end[whole]
+    power, inverse = (np.cumprod(np.full(len(lines), x, np.uint64)) for x in (_BASE, pow(_BASE, -1, 1 << 64)))
+    before = np.concatenate([np.zeros(1, np.uint64), np.cumsum(lines.astype(np.uint64) * power)])
+    return np.unique(((before[end] - before[start]) * inverse[start]).astype(np.int64))
+
+
+def _runs(min_words: int):
+    def run(lines: pd.Series, words: pd.Series) -> pd.Series:
+        return pd.Series([run_hashes(x, w, min_words) for x, w in zip(lines, words)], dtype=object)
+
+    return run
+
+
 def without_repeated_passages(docs: DataFrame, min_words: int = 50, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Delete from each document the blocks of lines that an earlier one holds.
 
-    Through every non-blank line it shares, a document meets the earliest
-    document (smallest id) with that line; a line found in many documents so
-    gives one pair per document. Each pair is aligned (see
+    Through every run of lines that reaches ``min_words`` (see
+    :func:`run_hashes`), a document meets the earliest document (smallest id)
+    with that run, so each repeated passage is met whole; a run found in many
+    documents gives one pair per document. Each pair is aligned (see
     :func:`common_blocks`), and common blocks of ``min_words`` words or more
     go from the later document.
 
@@ -106,11 +135,12 @@ def without_repeated_passages(docs: DataFrame, min_words: int = 50, id_col: str
         F.transform(lines, lambda x: F.xxhash64(x)).alias("lines"),
         F.transform(lines, lambda x: F.when(x == "", 0).otherwise(F.size(F.split(x, " +")))).alias("words"),
     )
-    rows = stored(rows.where("lines is not null"), "lines")
-    held = rows.select("doc", F.explode(F.arrays_zip("lines", "words")).alias("x")).where("x.words > 0").select("doc", F.col("x.lines").alias("line"))
-    first = held.groupBy("line").agg(F.min("doc").alias("earlier"), F.max("doc").alias("last")).where("earlier < last").select("line", "earlier")
-    pairs = held.join(first, "line").where("earlier < doc").select("doc", "earlier").distinct()
-    one = rows.dropDuplicates(["doc"])
+    runs = F.pandas_udf(_runs(min_words), "array<long>")
+    rows = stored(rows.where("lines is not null").withColumn("runs", runs("lines", "words")), "lines")
+    held = rows.select("doc", F.explode("runs").alias("run"))
+    first = held.groupBy("run").agg(F.min("doc").alias("earlier"), F.max("doc").alias("last")).where("earlier < last").select("run", "earlier")
+    pairs = held.join(first, "run").where("earlier < doc").select("doc", "earlier").distinct()
+    one = rows.drop("runs").dropDuplicates(["doc"])
     old = one.select(F.col("doc").alias("earlier"), F.col("lines").alias("earlier_lines"))
     align = F.pandas_udf(_aligned(min_words), "array<int>")
     repeats = (

@@ -81,6 +81,13 @@ def test_repeated_passages(docs, empty):
     assert line_dedup.common_blocks([1, 2, 3, 9], [7, 9, 1, 2, 3]) == [[0, 1, 2], [3]]
 
 
+def test_passage_whose_lines_stood_apart_before(spark):
+    a, b = sentence(5, 30), sentence(6, 30)
+    rows = spark.createDataFrame([(1, a), (2, b), (3, f"{a}\n{b}"), (4, f"{a}\n{b}\nend")], "doc_id long, text string")
+    found = {r["doc_id"]: r["text"] for r in line_dedup.without_repeated_passages(rows).collect()}
+    assert found == {1: a, 2: b, 3: f"{a}\n{b}", 4: "end"}
+
+
 def test_tokens_equal_the_librarys(docs, texts):
     content = bpe.read_tokenizer()
     model = Tokenizer.from_str(content)
