@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from bisect import bisect_left
-from collections import Counter
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -13,74 +12,64 @@ from pyspark.sql import functions as F
 from ecoframe.llm.common import documents, stored
 
 
-def _rising(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
-    """The longest subsequence of ``pairs`` (sorted by first value) whose second values rise."""
-    tops: list[int] = []
-    ends: list[int] = []
-    before: list[int] = []
-    for n, (_, j) in enumerate(pairs):
-        pile = bisect_left(tops, j)
-        before.append(ends[pile - 1] if pile else -1)
-        if pile == len(tops):
-            tops.append(j)
-            ends.append(n)
-        else:
-            tops[pile], ends[pile] = j, n
-    out, n = [], ends[-1] if ends else -1
-    while n >= 0:
-        out.append(pairs[n])
-        n = before[n]
-    return out[::-1]
-
-
-def common_blocks(later: list[int], earlier: list[int]) -> list[list[int]]:
+def common_blocks(later: list[int], earlier: list[int], words: list[int] | None = None, min_words: int = 1) -> list[list[int]]:
     """Runs of line positions of ``later`` that repeat consecutive lines of ``earlier``.
 
-    Patience diff: lines that occur once in both are anchors, the longest
-    rising sequence of anchors is kept, and each grows up and down while the
-    lines agree. What is left is aligned again, which finds moved blocks; if no
-    line is unique any more, first occurrences serve as anchors.
+    Each line ends the longest run that stands anywhere in ``earlier``, found
+    with a suffix automaton in time linear in both texts, however often lines
+    repeat. Runs below ``min_words`` are left out (a line counts as one word
+    without ``words``), and those that overlap are joined.
     """
-    free = dict.fromkeys(range(len(later)))
-    blocks = []
-    where: dict[int, int] = {}
-    for j, line in enumerate(earlier):
-        where.setdefault(line, j)
-    in_earlier = Counter(earlier)
-    while common := [i for i in free if later[i] in where]:
-        times = Counter(later[i] for i in common)
-        anchors = [(i, where[later[i]]) for i in common if times[later[i]] == 1 and in_earlier[later[i]] == 1]
-        if not anchors:
-            first: dict[int, int] = {}
-            for i in common:
-                first.setdefault(later[i], i)
-            anchors = [(i, where[line]) for line, i in first.items()]
-        for i, j in _rising(anchors):
-            if i not in free:
-                continue
-            block = [i]
-            for step in (-1, 1):
-                a, b = i + step, j + step
-                while a in free and 0 <= b < len(earlier) and later[a] == earlier[b]:
-                    block.append(a)
-                    a, b = a + step, b + step
-            for a in block:
-                del free[a]
-            blocks.append(sorted(block))
-    return blocks
+    # Per state: the length of its longest run, the state of the longest shorter ending, and the next states.
+    length, shorter, after = [0], [-1], [{}]
+    last = 0
+    for line in earlier:
+        new, state = len(after), last
+        length.append(length[last] + 1)
+        shorter.append(0)
+        after.append({})
+        while state >= 0 and line not in after[state]:
+            after[state][line] = new
+            state = shorter[state]
+        if state >= 0:
+            old = after[state][line]
+            if length[old] > length[state] + 1:
+                part = len(after)
+                length.append(length[state] + 1)
+                shorter.append(shorter[old])
+                after.append(dict(after[old]))
+                shorter[old] = part
+                while state >= 0 and after[state].get(line) == old:
+                    after[state][line] = part
+                    state = shorter[state]
+                old = part
+            shorter[new] = old
+        last = new
+
+    total = [0, *accumulate(words or [1] * len(later))]
+    blocks: list[list[int]] = []
+    state = size = 0
+    for end, line in enumerate(later, 1):
+        while state and line not in after[state]:
+            state = shorter[state]
+            size = length[state]
+        if line not in after[state]:
+            continue
+        state, size = after[state][line], size + 1
+        start = end - size
+        if total[end] - total[start] < min_words:
+            continue
+        if blocks and start < blocks[-1][1]:
+            blocks[-1][1] = end
+        else:
+            blocks.append([start, end])
+    return [list(range(*block)) for block in blocks]
 
 
 def _aligned(min_words: int):
     def run(later: pd.Series, words: pd.Series, earlier: pd.Series) -> pd.Series:
-        out = []
-        for a, w, b in zip(later, words, earlier):
-            shared = np.isin(a, b)
-            if w[shared].sum() < min_words:
-                out.append([])
-                continue
-            blocks = common_blocks(a.tolist(), b.tolist())
-            out.append([i for block in blocks if w[block].sum() >= min_words for i in block])
-        return pd.Series(out)
+        found = (common_blocks(a.tolist(), b.tolist(), w.tolist(), min_words) for a, w, b in zip(later, words, earlier))
+        return pd.Series([[i for block in blocks for i in block] for blocks in found], dtype=object)
 
     return run
 

@@ -88,6 +88,23 @@ def test_passage_whose_lines_stood_apart_before(spark):
     assert found == {1: a, 2: b, 3: f"{a}\n{b}", 4: "end"}
 
 
+def test_repeats_are_found_wherever_lines_stand():
+    assert line_dedup.common_blocks([1, 2], [1, 9, 2, 1, 2], [30, 30], 50) == [[0, 1]]
+    rng = random.Random(7)
+    for _ in range(3000):
+        kinds = rng.randint(1, 5)
+        size = {k: rng.choice([0, 5, 20, 30, 60]) for k in range(kinds)}
+        later, *earlier = ([rng.randrange(kinds) for _ in range(rng.randint(1, 9))] for _ in range(3))
+        words = [size[k] for k in later]
+        runs = [(s, e) for e in range(len(later) + 1) for s in range(e) if sum(words[s:e]) >= 50]
+        for other in earlier:
+            held = [(s, e) for s, e in runs if any(other[i : i + e - s] == later[s:e] for i in range(len(other)))]
+            found = [i for block in line_dedup.common_blocks(later, other, words, 50) for i in block]
+            assert found == sorted({i for s, e in held for i in range(s, e)})
+            a, b = (line_dedup.run_hashes(np.array(x), np.array([size[k] for k in x]), 50) for x in (later, other))
+            assert bool(held) == bool(np.intersect1d(a, b).size)
+
+
 def test_tokens_equal_the_librarys(docs, texts):
     content = bpe.read_tokenizer()
     model = Tokenizer.from_str(content)
