@@ -2,32 +2,80 @@
 
 from __future__ import annotations
 
+import itertools
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ecoframe.llm.common import documents, numbered, stored
 
 
-def propagate_labels(links: DataFrame, total: int, shards: int, rounds: int = 6) -> DataFrame:
+#: Stretches of the line on which linked ids are laid out before they move.
+STRETCHES = 4096
+
+
+def first_shards(state: DataFrame, total: int, shards: int) -> DataFrame:
+    """``state`` (id, link, members) with a first ``shard`` per id, from a line cut into equal parts.
+
+    The members of an id's largest link lie side by side on the line, at a
+    place given by the link's hash. Large groups lie eight times as close as
+    the rest, so that few other rows come between them. The rows without links
+    are taken to lie evenly on the line.
+    """
+    home = state.groupBy("id").agg(F.max(F.struct("members", "link")).alias("home"))
+    width = F.least(F.lit(STRETCHES), F.ceil(F.col("home.members") * STRETCHES / (8 * total))).cast("int")
+    at = F.pmod(F.xxhash64("home.link"), STRETCHES - width + 1) + F.pmod(F.xxhash64("id"), width)
+    home = stored(home.select("id", at.cast("int").alias("at")), "shard-line")
+    counts = dict(home.groupBy("at").count().collect())  # at most STRETCHES rows
+    linked = sum(counts.values())
+    apart = max(0, total - linked) / STRETCHES
+    starts, before = [], 0.0
+    for stretch in range(STRETCHES):
+        if before * shards >= (len(starts) + 1) * max(total, linked) and len(starts) < shards - 1:
+            starts.append(stretch)
+        before += counts.get(stretch, 0) + apart
+    shard = sum((F.when(F.col("at") >= x, 1).otherwise(0) for x in starts), F.lit(0))
+    return state.join(home.select("id", shard.alias("shard")), "id")
+
+
+def admitted(demand: dict[tuple[int, int], int], room: list[int]) -> dict[tuple[int, int], float]:
+    """How many of the moves asked for, per (from, to), fit: a shard takes as many as leave it, and its room."""
+    flow = {k: float(n) for k, n in demand.items()}
+    changed = True
+    while changed:
+        changed = False
+        for shard, free in enumerate(room):
+            coming = sum(n for (_, to), n in flow.items() if to == shard)
+            places = max(0.0, free + sum(n for (at, _), n in flow.items() if at == shard))
+            if coming > places * 1.001 + 0.5:
+                flow = {k: n * places / coming if k[1] == shard else n for k, n in flow.items()}
+                changed = True
+    return flow
+
+
+def propagate_labels(links: DataFrame, total: int, shards: int) -> DataFrame:
     """A shard for every linked id: ``links`` (id, link) joins ids that share a link.
 
-    Every id starts on the shard its hash names. In each round an id looks at
-    the shards of its neighbours (counted per link, never as pairs) and asks to
-    move where most of them are. A shard takes as many as it has room for, of
-    ``total // shards`` places; a group that fits moves whole, a larger one is
-    split by id. Shards without room are not asked, so a group too large for
-    one shard fills a few shards instead of all. Ids without neighbours are
-    not in the result.
+    Ids start beside those they share their largest link with (see
+    :func:`first_shards`). In each round an id looks at the shards of its
+    neighbours (counted per link, never as pairs) and asks to move where most
+    of them are. A shard of ``total // shards`` places takes as many as it has
+    room for and as leave it in the same round, so full shards swap; a new draw
+    each round says who moves. A group that fits moves whole, a larger one is
+    split by id. A shard that can take nobody is not asked again, so a group
+    too large for one shard fills a few shards instead of all. The rounds end
+    when no wish can be met, or when three in a row leave no fewer wishes. Ids
+    without neighbours are not in the result.
     """
     links = links.where(F.col("id").isNotNull() & F.col("link").isNotNull()).distinct()
-    shared = links.groupBy("link").count().where("count > 1").select("link")
-    state = links.join(shared, "link").select("id", "link", F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int").alias("shard"))
-    state = stored(state, "shard-labels")
+    shared = links.groupBy("link").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
+    state = stored(links.join(shared, "link").select("id", "link", "members"), "shard-links")
+    state = stored(first_shards(state, max(1, total), shards).select("id", "link", "shard"), "shard-labels")
     quota = total // shards
-    for _ in range(rounds):
-        placed = dict(state.groupBy("shard").agg(F.count_distinct("id")).collect())  # one row per shard
-        room = [max(0, quota - placed.get(s, 0)) for s in range(shards)]
-        open_shards = F.array(*[F.lit(r > 0) for r in room])
+    closed: set[int] = set()
+    fewest, idle = math.inf, 0
+    for turn in itertools.count():
         # Neighbours per shard; the fraction breaks ties alike for all members of a link.
         tally = state.groupBy("link").agg(
             F.count(F.lit(1)).alias("members"),
@@ -39,17 +87,29 @@ def propagate_labels(links: DataFrame, total: int, shards: int, rounds: int = 6)
             *[F.sum(F.col("near")[s]).alias(f"near{s}") for s in range(shards)],
         )
         best = F.greatest(*[
-            F.struct(F.when(open_shards[s] | (F.col("shard") == s), F.col(f"near{s}")).otherwise(-1.0).alias("votes"), F.lit(s).alias("to"))
+            F.struct(F.when(F.lit(s not in closed) | (F.col("shard") == s), F.col(f"near{s}")).otherwise(-1.0).alias("votes"), F.lit(s).alias("to"))
             for s in range(shards)
         ])
         wishes = stored(votes.select("id", "shard", "members", "link", best["to"].alias("to")).where("to <> shard"), "shard-wishes")
-        demand = dict(wishes.groupBy("to").count().collect())  # one row per shard
-        if not demand:
+        demand = {(r["shard"], r["to"]): r["count"] for r in wishes.groupBy("shard", "to").count().collect()}  # one row per pair of shards
+        asked = sum(demand.values())
+        idle = 0 if asked < fewest else idle + 1
+        fewest = min(fewest, asked)
+        if not demand or idle == 3:
             break
-        share = F.array(*[F.lit(min(1.0, room[s] / demand[s]) if s in demand else 0.0) for s in range(shards)])
-        fits = F.col("members") <= F.array(*[F.lit(r) for r in room])[F.col("to")]
-        draw = F.pmod(F.when(fits, F.xxhash64("link", F.lit("draw"))).otherwise(F.xxhash64("id", F.lit("draw"))), F.lit(1_000_000)) / 1_000_000
-        moves = wishes.where(draw < share[F.col("to")]).select("id", "to")
+        placed = dict(state.groupBy("shard").agg(F.count_distinct("id")).collect())  # one row per shard
+        flow = admitted(demand, [quota - placed.get(s, 0) for s in range(shards)])
+        taken = [sum(n for (_, to), n in flow.items() if to == s) for s in range(shards)]
+        full = {to for _, to in demand if taken[to] < 1}
+        if full:
+            closed |= full
+            idle = 0
+        if max(taken) < 1:
+            continue
+        share = F.array(*[F.lit(flow.get((at, to), 0.0) / demand.get((at, to), 1)) for at in range(shards) for to in range(shards)])
+        fits = F.col("members") <= F.array(*[F.lit(n) for n in taken])[F.col("to")]
+        draw = F.pmod(F.xxhash64(F.when(fits, F.xxhash64("link")).otherwise(F.xxhash64("id")), F.lit(turn)), F.lit(1_000_000)) / 1_000_000
+        moves = wishes.where(draw < share[F.col("shard") * shards + F.col("to")]).select("id", "to")
         state = stored(state.join(moves, "id", "left").select("id", "link", F.coalesce("to", "shard").alias("shard")), "shard-labels")
     return state.groupBy("id").agg(F.min("shard").alias("shard"))
 

@@ -149,6 +149,17 @@ def test_shards(docs, empty):
     assert sharding.balanced_shards(empty, links.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("large", [0, 1300])
+def test_linked_rows_stay_together_on_full_shards(spark, large):
+    # Pairs of copies fill all shards, beside one group that is larger than two of them.
+    rows = spark.range(4000).select(F.col("id").alias("doc_id"), F.when(F.col("id") < large, -1).otherwise(F.floor(F.col("id") / 2)).cast("string").alias("text"))
+    found = sharding.balanced_shards(rows, rows.select(F.col("doc_id").alias("id"), F.col("text").alias("link"))).join(rows, "doc_id")
+    groups = {r["text"]: r["n"] for r in found.groupBy("text").agg(F.count_distinct("shard").alias("n")).collect()}
+    assert groups.pop("-1", 1) <= 4
+    assert sum(n > 1 for n in groups.values()) <= 0.02 * len(groups)
+    assert {r["count"] for r in found.groupBy("shard").count().collect()} == {500}
+
+
 def test_pseudonyms(spark):
     # Invented personal data; the card number and IBAN are published test values.
     values = ["4111111111111111", "GB82 WEST 1234 5698 7654 32", "192.168.10.7", "1984-02-29", "29.02.1984", "+1 (555) 010-9999", "jo.doe@mail.example.com"]
