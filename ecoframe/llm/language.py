@@ -68,6 +68,18 @@ def train_text_model(labelled: DataFrame, text_col: str = "text", language_col:
     return languages, np.log(table / table.sum(axis=0))
 
 
+def unknown_fit() -> np.ndarray:
+    """Log-probability of each byte sequence in a text of no known language.
+
+    All sequences of a-z and spaces are equally likely; those with other bytes
+    are as likely as any bucket.
+    """
+    b = np.array([32, *range(97, 123)])
+    table = np.full(BUCKETS, -math.log(BUCKETS))
+    table[(b[:, None, None] * 31337 + b[:, None] * 257 + b) % BUCKETS] = -3 * math.log(len(b))
+    return table
+
+
 def _scored(model: np.ndarray) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -106,11 +118,13 @@ def identified(
     declares, and its address. Each host has a prior: the languages of its
     texts, smoothed by those of its address suffix (``de`` of ``a.de``), which
     in turn are smoothed by the whole corpus. Priors come from one grouped
-    sum, and go back to the texts by a join on the host.
+    sum, and go back to the texts by a join on the host. Beside the languages
+    of ``model`` stands an unknown one (see :func:`unknown_fit`), which
+    explains random letters and languages outside the model better.
 
     Returns one row per input row: the id, ``language``, ``probability`` and
     ``accepted``. A text without letters, or whose best language stays below
-    ``min_probability``, has a null language and is not accepted. A missing
+    ``min_probability`` or the unknown one, has a null language and is not accepted. A missing
     or unknown declared language, or a missing address, is no evidence.
     """
     languages, table = model
@@ -127,21 +141,22 @@ def identified(
     if not languages:
         return rows.select(F.col("id").alias(id_col), none.alias("language"), F.lit(0.0).alias("probability"), F.lit(False).alias("accepted"))
     id_type = docs.schema[id_col].dataType.simpleString()
-    scored = stored(map_slices(rows, _scored(table), f"id {id_type}, declared string, host string, fit array<double>, n long"), "language-fit")
+    scored = stored(map_slices(rows, _scored(np.column_stack([table, unknown_fit()])), f"id {id_type}, declared string, host string, fit array<double>, n long"), "language-fit")
 
     wrong = math.log((1 - _DECLARED_RIGHT) / max(1, len(languages) - 1))
     says = F.when(
-        F.array_contains(known, F.col("declared")), F.transform(known, lambda x: F.when(x == F.col("declared"), math.log(_DECLARED_RIGHT)).otherwise(wrong))
-    ).otherwise(F.transform(known, lambda _: F.lit(0.0)))
+        F.array_contains(known, F.col("declared")),
+        F.concat(F.transform(known, lambda x: F.when(x == F.col("declared"), math.log(_DECLARED_RIGHT)).otherwise(wrong)), F.array(F.lit(-math.log(len(languages))))),
+    ).otherwise(F.transform("fit", lambda _: F.lit(0.0)))
     scored = scored.withColumn("logs", F.zip_with("fit", says, lambda a, b: a + b)).withColumn("soft", _normalised(F.col("logs")))
 
     suffix = F.when(F.contains("host", F.lit(".")), F.substring_index("host", ".", -1)).otherwise("").alias("suffix")
-    places = range(len(languages))
+    places = range(len(languages) + 1)  # the last is the unknown language
     hosts = scored.where("n > 0").groupBy("host").agg(*[F.sum(F.col("soft")[k]).alias(f"h{k}") for k in places]).withColumn("suffix", suffix)
     suffixes = hosts.groupBy("suffix").agg(*[F.sum(f"h{k}").alias(f"s{k}") for k in places])
     whole = suffixes.agg(*[F.sum(f"s{k}").alias(f"c{k}") for k in places]).first()
     texts = sum(x or 0.0 for x in whole)
-    overall = [((whole[k] or 0.0) + 1) / (texts + len(languages)) for k in places]
+    overall = [((whole[k] or 0.0) + 1) / (texts + len(places)) for k in places]
 
     def smoothed(own: str, parent: list[Column]) -> list[Column]:
         total = sum((F.col(f"{own}{k}") for k in places), F.lit(_PRIOR_TEXTS))
@@ -152,8 +167,8 @@ def identified(
     priors = hosts.join(by_suffix, "suffix").select("host", prior.alias("prior"))
 
     final = _normalised(F.zip_with("logs", "prior", lambda a, b: a + b))
-    best = F.array_max(F.zip_with("final", known, lambda p, x: F.struct(p.alias("p"), x.alias("x"))))
-    sure = (F.col("n") > 0) & (F.col("best.p") >= min_probability)
+    best = F.array_max(F.zip_with(F.slice("final", 1, len(languages)), known, lambda p, x: F.struct(p.alias("p"), x.alias("x"))))
+    sure = (F.col("n") > 0) & (F.col("best.p") >= min_probability) & (F.col("best.p") > F.col("final")[len(languages)])
     return (
         scored.join(priors, "host", "left")
         .withColumn("final", final)

@@ -188,6 +188,22 @@ def test_languages(spark):
     assert rows[-1]["language"] == "fr" and not rows[-2]["accepted"] and rows[-3]["language"] is None
 
 
+def test_texts_of_no_known_language(spark):
+    rows = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "documents.parquet"))
+    rng = random.Random(9)
+    # Random strings made up for the test, and sentences in languages that the model has not seen.
+    odd = ["".join(rng.choice(letters) for _ in range(400)) for letters in ("abcdefghijklmnopqrstuvwxyz", "abcdefghijklmnopqrstuvwxyz     ", "0123456789abcdef")]
+    odd += ["Это предложение написано на русском языке и не похоже на остальные.", "这是一个用中文写的句子，与其他语言不同。"]
+    plain = ["The weather is nice today and we are going to the beach.", "Das Wetter ist heute schön und wir gehen an den Strand."]
+    texts = spark.createDataFrame([(i, t, "de") for i, t in enumerate(odd + plain)], "doc_id long, text string, lang string")
+    model = language.train_text_model(rows)
+    for declared in (None, "lang"):
+        found = {r["doc_id"]: r["language"] for r in language.identified(texts, model, declared_col=declared).collect()}
+        assert [found[i] for i in range(len(odd))] == [None] * len(odd)
+        assert found[len(odd) + 1] == "de"
+    assert language.identified(rows, model).where("accepted").count() == rows.where("text rlike '[a-zA-Z]'").count()
+
+
 def test_archive_records():
     first = warc.record("response", "urn:x:1", "http://a.example/", "2026-01-01T00:00:00Z", b"\r\n\r\nbody" * 30000, warc.digest(b"\r\n\r\nbody" * 30000), None)
     wrong = warc.record("response", "urn:x:2", "http://a.example/", "2026-01-01T00:00:00Z", b"", "A" * 32, None)
