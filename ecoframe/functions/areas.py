@@ -15,6 +15,7 @@ import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 # Ship this module's code with the UDF, so Python workers need not have the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -42,7 +43,7 @@ def _line_crossings(a: np.ndarray) -> np.ndarray:
 
 
 def _circle_line_crossings(c: np.ndarray, a: np.ndarray) -> np.ndarray:
-    """Heights at which the circles (x, y, r) cross the lines (x1, y1, x2, y2)."""
+    """Heights at which the circles (x, y, r) cross or touch the lines (x1, y1, x2, y2)."""
     found = [np.empty(0)]
     dx, dy = a[:, 2] - a[:, 0], a[:, 3] - a[:, 1]
     long = np.maximum(dx * dx + dy * dy, np.finfo(float).tiny)
@@ -50,9 +51,9 @@ def _circle_line_crossings(c: np.ndarray, a: np.ndarray) -> np.ndarray:
         gx, gy = a[:, 0] - x, a[:, 1] - y
         along = gx * dx + gy * dy
         root = along**2 - long * (gx**2 + gy**2 - r * r)
-        meets = root > 0
+        meets = root > -1e-9 * long * r * r
         for sign in (-1, 1):
-            t = (sign * np.sqrt(root[meets]) - along[meets]) / long[meets]
+            t = (sign * np.sqrt(np.maximum(root[meets], 0)) - along[meets]) / long[meets]
             found.append((a[meets, 1] + t * dy[meets])[(t > 0) & (t < 1)])
     return np.concatenate(found)
 
@@ -91,7 +92,7 @@ def covered_area(edges: np.ndarray, circles: np.ndarray, box: tuple[float, float
     lines = np.concatenate([inside, sides])
     cuts = [np.array([0.0, high]), edges[:, 1], edges[:, 3], _line_crossings(lines)]
     if len(circles):
-        cuts += [circles[:, 1] - circles[:, 2], circles[:, 1] + circles[:, 2], _circle_line_crossings(circles, lines), _circle_crossings(circles)]
+        cuts += [circles[:, 1] - circles[:, 2], circles[:, 1], circles[:, 1] + circles[:, 2], _circle_line_crossings(circles, lines), _circle_crossings(circles)]
     cuts = np.unique(np.clip(np.concatenate(cuts), 0.0, high))
 
     # The box's eastern side closes what reaches beyond it.
@@ -134,7 +135,7 @@ def covered_area(edges: np.ndarray, circles: np.ndarray, box: tuple[float, float
     return total
 
 
-@F.pandas_udf("double")
+@F.pandas_udf(DoubleType())
 def covered_in_square(edges: pd.Series, circles: pd.Series, x: pd.Series, y: pd.Series, width: pd.Series) -> pd.Series:
     """:func:`covered_area` for each row's square with its lower left corner at (x, y); lists are flat."""
     found = [

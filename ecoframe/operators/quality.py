@@ -83,10 +83,13 @@ def rows_of_groups(df: DataFrame, groups: DataFrame, keys: Sequence[str]) -> Dat
     return df.join(reps, cond, "left_semi")
 
 
-def diff_results(a: DataFrame, b: DataFrame, side_col: str = "SIDE") -> DataFrame:
-    """Distinct rows found in only one of two results with the same columns,
-    labelled ``ONLY_A`` or ``ONLY_B`` (NULLs compare equal). An empty result
-    shows that two ways of asking the same question agree."""
-    only_a = a.subtract(b).withColumn(side_col, F.lit("ONLY_A"))
-    only_b = b.subtract(a).withColumn(side_col, F.lit("ONLY_B"))
-    return only_a.unionByName(only_b)
+def changed_rows(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Distinct rows that two tables with the same columns hold a different number of times.
+
+    ``N_BEFORE`` and ``N_AFTER`` are these numbers, 0 where a row is absent. NULL
+    equals NULL. Repeats are counted in the map tasks, so a row with very many
+    copies travels once per task. No rows mean that the tables are equal.
+    """
+    sides = before.select("*", F.lit(1).alias("__b"), F.lit(0).alias("__a")).unionByName(after.select("*", F.lit(0).alias("__b"), F.lit(1).alias("__a")))
+    counts = sides.groupBy(*before.columns).agg(F.sum("__b").alias("N_BEFORE"), F.sum("__a").alias("N_AFTER"))
+    return counts.where("N_BEFORE <> N_AFTER")

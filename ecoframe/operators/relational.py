@@ -65,8 +65,3 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int, rank_col: str | None =
         return top
     w = Window.orderBy(*order)
     return top.withColumn(rank_col, F.row_number().over(w).cast("int")).orderBy(rank_col)
-
-
-def add_nullable_column(df: DataFrame, name: str, data_type: str) -> DataFrame:
-    """Add column ``name`` of type ``data_type`` holding NULL, to be filled later."""
-    return df.withColumn(name, F.lit(None).cast(data_type))

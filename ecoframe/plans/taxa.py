@@ -354,22 +354,31 @@ def trees_clean_plan(spark: SparkSession, root: str) -> DataFrame:
     return trees_clean_df(wgs, taxa, municipalities_gps_df(*municipality_inputs(spark, root)))
 
 
+def final_trees(spark: SparkSession, root: str, trees: DataFrame | None) -> DataFrame:
+    """``trees`` if given, such as the stored table of :func:`trees_clean`; else the tree table made anew.
+
+    Making it parses all stored web pages, so a caller of several summaries should
+    store the table once and pass it to each.
+    """
+    return trees_clean_plan(spark, root) if trees is None else trees
+
+
 def trees_clean(spark: SparkSession, root: str) -> DataFrame:
     """The final memorial-tree table; writes table PAMATNE_STROMY_CLEAN."""
     return replace_table(trees_clean_plan(spark, root), "PAMATNE_STROMY_CLEAN")
 
 
-def trees_of_species(spark: SparkSession, root: str, text: str = "lípa") -> DataFrame:
+def trees_of_species(spark: SparkSession, root: str, text: str = "lípa", trees: DataFrame | None = None) -> DataFrame:
     """Memorial trees whose Czech or Latin species name contains ``text``, in any case, with their positions."""
     wanted = F.upper(F.lit(text))
     named = F.contains(F.upper("TAXON_CZ"), wanted) | F.contains(F.upper("TAXON_LAT"), wanted)
-    rows = trees_clean_plan(spark, root).where(named).dropDuplicates(["KOD", "TAXON_CZ", "TAXON_LAT"])
+    rows = final_trees(spark, root, trees).where(named).dropDuplicates(["KOD", "TAXON_CZ", "TAXON_LAT"])
     return rows.select("KOD", "TAXON_CZ", "TAXON_LAT", "NAZEV", "LAT_WGS84_STROM", "LONG_WGS84_STROM")
 
 
-def taxon_counts(spark: SparkSession, root: str) -> DataFrame:
+def taxon_counts(spark: SparkSession, root: str, trees: DataFrame | None = None) -> DataFrame:
     """Rows per species of the final tree table, most common first."""
-    t = trees_clean_plan(spark, root)
+    t = final_trees(spark, root, trees)
     return (
         t.groupBy("TAXON_CZ")
         .agg(F.count(F.lit(1)).alias("N_ROWS"))
@@ -377,9 +386,9 @@ def taxon_counts(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def taxon_counts_like(spark: SparkSession, root: str, pattern: str = "LÍPA") -> DataFrame:
+def taxon_counts_like(spark: SparkSession, root: str, pattern: str = "LÍPA", trees: DataFrame | None = None) -> DataFrame:
     """Rows per species whose Czech name contains ``pattern`` (binary match)."""
-    t = trees_clean_plan(spark, root).filter(F.col("TAXON_CZ").contains(pattern))
+    t = final_trees(spark, root, trees).filter(F.col("TAXON_CZ").contains(pattern))
     return (
         t.groupBy("TAXON_CZ")
         .agg(F.count(F.lit(1)).alias("N_ROWS"))
@@ -387,20 +396,20 @@ def taxon_counts_like(spark: SparkSession, root: str, pattern: str = "LÍPA") ->
     )
 
 
-def trees_per_municipality(spark: SparkSession, root: str) -> DataFrame:
+def trees_per_municipality(spark: SparkSession, root: str, trees: DataFrame | None = None) -> DataFrame:
     """Objects and distinct named species per municipality position."""
-    t = trees_clean_plan(spark, root)
+    t = final_trees(spark, root, trees)
     species = F.when(F.col("TAXON_CZ") != F.lit(NOT_STATED), F.col("TAXON_CZ"))
     return t.groupBy("OBEC", "LAT_WGS84_OBEC", "LONG_WGS84_OBEC").agg(
         F.count_distinct("KOD").alias("N_OBJECTS"), F.count_distinct(species).alias("N_SPECIES")
     )
 
 
-def species_by_region(spark: SparkSession, root: str) -> DataFrame:
+def species_by_region(spark: SparkSession, root: str, trees: DataFrame | None = None) -> DataFrame:
     """Memorial-tree objects and trees per region and species of the final
     tree table; species rows labelled NEUVEDENO and objects without species
     form their own groups."""
-    t = trees_clean_plan(spark, root)
+    t = final_trees(spark, root, trees)
     return t.groupBy("KRAJ", "TAXON_CZ").agg(
         F.count_distinct("KOD").alias("N_OBJECTS"),
         F.coalesce(F.sum(parse_int("POCET_STROMU_NA_TENTO_TAXON")), F.lit(0).cast("long")).alias("N_TREES"),

@@ -130,6 +130,7 @@ SCHEMAS: dict[str, StructType] = {
     "municipality_gps": MUNICIPALITY_GPS,
     "emission_facilities": EMISSION_FACILITIES,
     "emission_releases": EMISSION_RELEASES,
+    "emission_reports": EMISSION_RELEASES,
     "site_boundaries": SITE_BOUNDARIES,
     "source_zones": SOURCE_ZONES,
 }

@@ -66,6 +66,19 @@ def replace_table(df: DataFrame, name: str) -> DataFrame:
     return spark.table(name)
 
 
+def update_table(df: DataFrame, name: str) -> DataFrame:
+    """Replace table ``name`` by ``df``, which may itself read that table.
+
+    The new version is written whole before the name moves on to it, so a job
+    that fails half-way leaves the table as it was.
+    """
+    spark = df.sparkSession
+    location = f"{table_location(spark, name)}-{uuid.uuid4().hex}"
+    df.write.parquet(location)
+    spark.sql(f"DROP TABLE IF EXISTS {name}")  # the files of the version before stay
+    return spark.catalog.createTable(name, path=location, source="parquet", schema=df.schema)
+
+
 def create_table(df: DataFrame, name: str) -> DataFrame:
     """Create table ``name`` from ``df``; fail if the table already exists."""
     spark = df.sparkSession

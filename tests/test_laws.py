@@ -146,7 +146,7 @@ def test_species_by_region_matches_brute_force(spark, sf):
 def test_invalid_codes_asked_two_ways(spark, sf):
     """Invalid codes by an anti join and by a NOT IN filter on the list agree."""
     from ecoframe.functions.text import is_blank, norm
-    from ecoframe.operators.quality import diff_results
+    from ecoframe.operators.quality import changed_rows
 
     root = root_of(sf)
     site_impacts, codes, _ = impacts.impact_inputs(spark, root)
@@ -154,19 +154,15 @@ def test_invalid_codes_asked_two_ways(spark, sf):
     listed = [r["CODE"] for r in impacts.code_list_df(codes).select("CODE").collect() if r["CODE"] is not None]
     code = norm("IMPACTCODE")
     by_list = site_impacts.filter(~is_blank(code) & ~code.isin(listed)).select(code.alias("IMPACTCODE")).distinct()
-    assert diff_results(by_join, by_list).count() == 0
+    assert changed_rows(by_join, by_list).count() == 0
 
 
-def test_diff_results_and_nullable_column(spark):
-    from ecoframe.operators.quality import diff_results
-    from ecoframe.operators.relational import add_nullable_column
+def test_changed_rows_counts_repeats_and_nulls(spark):
+    from ecoframe.operators.quality import changed_rows
 
-    a = spark.createDataFrame([(1, None), (2, "x")], "k int, v string")
-    b = spark.createDataFrame([(1, None), (3, "y")], "k int, v string")
-    got = sorted(tuple(r) for r in diff_results(a, b).collect())
-    assert got == [(2, "x", "ONLY_A"), (3, "y", "ONLY_B")]
-    c = add_nullable_column(a, "lat", "double")
-    assert c.schema["lat"].dataType.simpleString() == "double" and c.filter("lat IS NULL").count() == 2
+    a = spark.createDataFrame([(1, None), (1, None), (2, "x"), (4, "z")], "k int, v string")
+    b = spark.createDataFrame([(1, None), (3, "y"), (4, "z")], "k int, v string")
+    assert sorted(tuple(r) for r in changed_rows(a, b).collect()) == [(1, None, 2, 1), (2, "x", 1, 0), (3, "y", 0, 1)]
 
 
 @pytest.mark.parametrize("sf", ROOTS)
