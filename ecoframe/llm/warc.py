@@ -72,7 +72,8 @@ def _writer(folder: str, date: str):
                     out = None
         if out is not None:
             out.close()
-        yield pd.DataFrame({"file": [f"{folder.rstrip('/')}/{f}" for f in files]})
+        if files:  # a task without records writes none
+            yield pd.DataFrame({"file": [f"{folder.rstrip('/')}/{f}" for f in files]})
 
     return run
 
