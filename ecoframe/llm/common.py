@@ -31,6 +31,15 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def with_row_numbers(df: DataFrame, name: str) -> DataFrame:
+    """``df`` stored with a number of its own for each row in column ``name``.
+
+    It tells rows apart whose ids are repeated or null. The rows are written, so
+    they have the same numbers each time they are read.
+    """
+    return stored(df.withColumn(name, F.monotonically_increasing_id()), "numbered")
+
+
 def map_slices(df: DataFrame, function: Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]], schema: str, rows: int = 500) -> DataFrame:
     """``df.mapInPandas(function, schema)`` with small data frames.
 

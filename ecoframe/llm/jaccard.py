@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -16,8 +15,9 @@ from ecoframe.llm.components import components, merged
 
 #: Fragments of the n-gram order in which the overlap of a pair is counted.
 PARTS = 8
-#: Sizes of one class differ by this factor at most.
-SIZE_STEP = 1.3
+#: Buckets in which the occurrences of n-grams are counted.
+BUCKETS = 1 << 18
+_SLICES = 16  # of the buckets, which are added up apart
 _SKETCH = 8  # words of 64 bits
 _KNOWN_WORDS = 200_000  # hashes a task remembers
 
@@ -60,40 +60,24 @@ class Shingles:
         return np.unique(out)
 
 
-def size_classes(n: int, percent: int) -> range:
-    """Classes in which a set of ``n`` n-grams may meet a similar one: by the larger set's size."""
-
-    def of(size: float) -> int:
-        return math.ceil(math.log(size) / math.log(SIZE_STEP) - 1e-9)
-
-    return range(of(n), of(n * 100 / percent) + 1)
+def rarest(grams: np.ndarray, counts: np.ndarray, percent: int) -> np.ndarray:
+    """The first n-grams of a set in the order of the corpus, of which any two similar but unequal sets share one.
 
+    The order goes from rare to frequent n-grams, by the ``counts`` of their buckets
+    and then their hash. Sets of n that are similar have at least ``percent`` of n in
+    common, so the first common one is among the first n less that share, plus one.
+    Frequent n-grams, such as those of a template, come last and are hardly ever
+    among these. Sets that are too small to be similar to another one have none.
+    """
+    n = len(grams)
+    if 100 * n < percent * (n + 1):
+        return grams[:0]
+    first = n - -(-percent * n // 100) + 1
+    return grams[np.lexsort((grams, counts[bucket(grams)]))[:first]]
 
-def signatures(grams: np.ndarray, percent: int) -> np.ndarray:
-    """Hashes of fragments of a set, of which any two similar but unequal sets share one.
 
-    Two sets of a size class differ in at most d n-grams. The n-gram order is
-    cut into d + 1 fragments and some spare ones, so more fragments than there
-    are spare ones agree. A set with no more empty fragments than spare ones
-    can leave those out and still shares another; so no signature is common
-    to sets that merely lack the same n-grams.
-    """
-    found = [np.empty(0, np.uint64)]
-    values = _mixed(grams + np.uint64(1))
-    for c in size_classes(len(grams), percent):
-        largest = math.floor(SIZE_STEP**c + 1e-6)
-        differ = 2 * largest * (100 - percent) // (100 + percent)
-        if not differ:
-            continue  # only equal sets are similar
-        spare = (differ + 1) // 8
-        fragments = differ + 1 + spare
-        place = ((grams >> np.uint64(32)) * np.uint64(fragments) >> np.uint64(32)).astype(np.int64)
-        full, start = np.unique(place, return_index=True)  # grams are sorted, and so are their fragments
-        signed = np.zeros(fragments, np.uint64)
-        signed[full] = np.add.reduceat(values, start)
-        signed = _mixed(_mixed(signed) + np.arange(fragments, dtype=np.uint64) + np.uint64(c << 40))
-        found.append(signed[full] if fragments - len(full) <= spare else signed)
-    return np.concatenate(found)
+def bucket(grams: np.ndarray) -> np.ndarray:
+    return (grams >> np.uint64(20)).astype(np.int64) & (BUCKETS - 1)
 
 
 def sketch(grams: np.ndarray) -> np.ndarray:
@@ -107,22 +91,43 @@ def _class_of(grams: np.ndarray) -> int:
 
 
 def _described(size: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """Size, class and sketch of each text's set; at the end of a task, how often it met the n-grams of each bucket."""
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        shingles = Shingles(size)
+        shingles, counts = Shingles(size), np.zeros(BUCKETS, np.int64)
         for batch in batches:
             sets = [shingles(text) for text in batch["text"]]
+            counts += np.bincount(bucket(np.concatenate([np.empty(0, np.uint64), *sets])), minlength=BUCKETS)
             cls = pd.Series([_class_of(g) if len(g) else None for g in sets], dtype="Int64", index=batch.index)
-            yield pd.DataFrame({"id": batch["id"], "n": [len(g) for g in sets], "cls": cls, "sketch": [sketch(g) for g in sets]})
+            yield pd.DataFrame({"id": batch["id"], "n": [len(g) for g in sets], "cls": cls, "sketch": [sketch(g) for g in sets], "slice": None, "counts": None})
+        parts = [c.tobytes() for c in np.split(counts, _SLICES)]
+        yield pd.DataFrame({"id": None, "n": None, "cls": None, "sketch": None, "slice": range(_SLICES), "counts": parts})
 
     return run
 
 
-def _signed(size: int, percent: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+def _summed(group: pd.DataFrame) -> pd.DataFrame:
+    total = np.sum([np.frombuffer(c, np.int64) for c in group["counts"]], axis=0)
+    return pd.DataFrame({"slice": group["slice"].iloc[:1], "counts": [total.tobytes()]})
+
+
+def gram_counts(parts: DataFrame) -> np.ndarray:
+    """How often the corpus holds the n-grams of each bucket, from the ``counts`` of all tasks.
+
+    They are added up in two steps, so that no task reads the counts of all others.
+    """
+    mixed = parts.withColumn("some", F.pmod(F.xxhash64("counts"), F.lit(64)))
+    partly = mixed.groupBy("slice", "some").applyInPandas(_summed, "slice int, counts binary")
+    found = partly.groupBy("slice").applyInPandas(_summed, "slice int, counts binary").toPandas()
+    return np.concatenate([np.frombuffer(c, np.int64) for c in found.sort_values("slice")["counts"]])
+
+
+def _signed(size: int, percent: int, counts: np.ndarray) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         shingles = Shingles(size)
         for batch in batches:
             sets = [g for g in map(shingles, batch["text"]) if len(g)]
-            signs = [signatures(g, percent).view(np.int64) for g in sets]
+            signs = [rarest(g, counts, percent).view(np.int64) for g in sets]
             cls = np.repeat(np.array([_class_of(g) for g in sets], np.int64), [len(s) for s in signs])
             yield pd.DataFrame({"sign": np.concatenate([*signs, np.empty(0, np.int64)]), "cls": cls})
 
@@ -163,12 +168,13 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 def similarity_groups(docs: DataFrame, size: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Groups of documents whose sets of ``size``-word n-grams are linked by a Jaccard similarity of ``percent`` or more.
 
-    Documents with equal sets form one class. Classes that share a signature
-    (see :func:`signatures`) are compared in two steps, so that a large group
-    of near copies does not become all its pairs: first each class with the
-    smallest of its signature (one such class, then those in other groups),
-    then one class of each group found so far with those of other groups, and
-    last all classes that the links still leave in different groups.
+    Documents with equal sets form one class, which one of them stands for from
+    then on. Classes that share one of their rarest n-grams (see :func:`rarest`)
+    are compared in steps, so that a large group of near copies does not become
+    all its pairs: first each class with the smallest that has the n-gram (one
+    such class, then those in other groups), then one class of each group found
+    so far with those of other groups, and last all classes that the links still
+    leave in different groups.
     Every candidate is decided by its exact overlap, summed over fragments of
     the n-gram order.
 
@@ -179,12 +185,16 @@ def similarity_groups(docs: DataFrame, size: int = 5, percent: int = 80, id_col:
     """
     id_type = docs.schema[id_col].dataType.simpleString()
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    rows = stored(map_slices(texts, _described(size), f"id {id_type}, n long, cls long, sketch array<long>"), "shingles")
+    described = f"id {id_type}, n long, cls long, sketch array<long>, slice int, counts binary"
+    rows = stored(map_slices(texts, _described(size), described), "shingles")
+    counts = gram_counts(rows.where("slice is not null"))
+    rows = rows.where("slice is null").drop("slice", "counts")
     sets = rows.where("n > 0")
     heads = stored(sets.groupBy("cls").agg(F.min("id").alias("id"), F.min("n").alias("n"), F.min("sketch").alias("sketch")), "classes")
 
-    # One shuffle by signature serves both the search for shared ones and the way back to their classes.
-    signed = map_slices(texts, _signed(size, percent), "sign long, cls long").repartition("sign")
+    # Copies send nothing: one text of each class is signed.
+    one_each = texts.join(heads.select("id"), "id", "left_semi").select("text")
+    signed = stored(map_slices(one_each, _signed(size, percent, counts), "sign long, cls long"), "rarest")
     shared = signed.groupBy("sign").agg(F.min("cls").alias("hub"), F.max("cls").alias("last")).where("hub < last").select("sign", "hub")
     met = stored(signed.join(shared, "sign").distinct(), "signed")
     involved = heads.join(met.select("cls").distinct(), "cls", "left_semi").select("id")

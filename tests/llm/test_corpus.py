@@ -60,8 +60,9 @@ def test_similar_groups(docs, empty):
 
 
 @pytest.mark.parametrize("percent", [80, 90])
-def test_similar_sets_share_a_signature(percent):
+def test_similar_sets_share_one_of_their_rarest_ngrams(percent):
     rng = np.random.default_rng(percent)
+    counts = rng.integers(0, 9, jaccard.BUCKETS)
     for _ in range(300):
         n = int(rng.integers(3, 400))
         both = rng.integers(0, 2**64, n, np.uint64)
@@ -70,7 +71,7 @@ def test_similar_sets_share_a_signature(percent):
         more = rng.integers(0, 2**64, extra, np.uint64)
         a, b = np.unique(np.concatenate([both, more[:cut]])), np.unique(np.concatenate([both, more[cut:]]))
         if len(a) + len(b) > 2 * n:
-            assert np.intersect1d(jaccard.signatures(a, percent), jaccard.signatures(b, percent)).size
+            assert np.intersect1d(jaccard.rarest(a, counts, percent), jaccard.rarest(b, counts, percent)).size
 
 
 def test_repeated_passages(docs, empty):
