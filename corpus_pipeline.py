@@ -11,18 +11,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ecoframe.llm.bpe import read_tokenizer, tokenised
-from ecoframe.llm.common import documents, stored
+from ecoframe.llm.common import documents, stored, with_row_numbers
 from ecoframe.llm.decontamination import benchmark_hits, without_spans
 from ecoframe.llm.jaccard import similarity_groups
 from ecoframe.llm.language import identified, train_text_model
 from ecoframe.llm.line_dedup import without_repeated_passages
 from ecoframe.sources.tables import read_input
 
+#: Column that numbers the rows inside a stage, as ids may be repeated or null.
+ROW = "__row"
+
 
 def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents whose language cannot be told."""
-    found = identified(docs, train_text_model(docs), declared_col="lang", address_col="source")
-    return docs.join(found.where("not accepted").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    rows = with_row_numbers(docs, ROW)
+    found = identified(rows, train_text_model(docs), id_col=ROW, declared_col="lang", address_col="source")
+    return rows.join(found.where("not accepted").select(ROW), ROW, "left_anti").select(docs.columns)
 
 
 def new_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -32,9 +36,10 @@ def new_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep the first document of each group of near copies."""
-    groups = similarity_groups(docs)
-    return docs.join(groups.where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """Keep one document of each group of near copies."""
+    rows = with_row_numbers(docs, ROW)
+    groups = similarity_groups(rows, id_col=ROW)
+    return rows.join(groups.where(f"{ROW} <> component_id").select(ROW), ROW, "left_anti").select(docs.columns)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
