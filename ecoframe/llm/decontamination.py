@@ -112,9 +112,9 @@ class FmIndex:
 class Phrases:
     """The phrases of some benchmark items: all runs of ``size`` words, or the whole of a shorter item."""
 
-    def __init__(self, items: list[tuple[str, str | None]], size: int):
+    def __init__(self, items: list[tuple[str | None, str | None]], size: int):
         symbols: dict[bytes, int] = {}
-        owners: dict[tuple[int, ...], set[str]] = defaultdict(set)
+        owners: dict[tuple[int, ...], set[str | None]] = defaultdict(set)
         for item, text in items:
             words = [symbols.setdefault(w, len(symbols) + 1) for w in words_of(text)]
             for at in range(max(1, len(words) - size + 1) if words else 0):
@@ -123,12 +123,12 @@ class Phrases:
         by_length = defaultdict(list)
         for phrase in owners:
             by_length[len(phrase)].append(phrase)
-        self.groups = [(np.array(p, np.int64), [sorted(owners[x]) for x in p]) for p in by_length.values()]
+        self.groups = [(np.array(p, np.int64), [owners[x] for x in p]) for p in by_length.values()]
         self.shortest = min(by_length, default=0)
 
-    def search(self, texts: list[list[bytes]]) -> tuple[list[set[str]], list[np.ndarray]]:
+    def search(self, texts: list[list[bytes]]) -> tuple[list[set[str | None]], list[np.ndarray]]:
         """Items found in each text, and which of its words an occurrence covers."""
-        found: list[set[str]] = [set() for _ in texts]
+        found: list[set[str | None]] = [set() for _ in texts]
         hits = [np.zeros(0, bool)] * len(texts)
         if not self.groups:
             return found, hits
@@ -194,7 +194,7 @@ def _scan(phrases: Phrases, text_col: str) -> Callable[[Iterator[pa.RecordBatch]
             items, spans = batch.column("found_items").to_pylist(), batch.column("found_spans").to_pylist()
             for d, new in enumerate(found):
                 if new:
-                    items[d] = sorted({*items[d], *new})
+                    items[d] = sorted({*items[d], *new} - {None})
                     old = [(s["start"], s["end"]) for s in spans[d]]
                     spans[d] = [{"start": a, "end": b} for a, b in _merged([*old, *_spans(texts[d], hits[d])])]
             # All other columns pass unchanged.
@@ -219,17 +219,18 @@ def benchmark_hits(
 
     Adds ``n_words``, ``found_items`` (sorted ids, as strings) and
     ``found_spans`` (character spans of covered words, merged over
-    overlapping occurrences). Null texts and items have no words; items that
-    repeat or have no words add nothing.
+    overlapping occurrences); columns of these names are replaced. Null texts and
+    items have no words; items that repeat or have no words add nothing. Passages of
+    an item without id are covered, but it is not among ``found_items``.
     """
     docs = docs.withColumns({
         "n_words": F.lit(0).cast("long"),
         "found_items": F.array().cast("array<string>"),
         "found_spans": F.array().cast("array<struct<start:int,end:int>>"),
     })
-    part: list[tuple[str, str | None]] = []
+    part: list[tuple[str | None, str | None]] = []
     chars, passes = 0, 0
-    for item, text in benchmark.select(F.col(item_col).cast("string"), item_text).where(F.col(item_col).isNotNull()).toLocalIterator():
+    for item, text in benchmark.select(F.col(item_col).cast("string"), item_text).toLocalIterator():
         part.append((item, text))
         chars += len(text or "")
         if chars >= BENCHMARK_CHARS:

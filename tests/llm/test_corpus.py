@@ -121,10 +121,11 @@ def test_tokens_equal_the_librarys(docs, texts):
 
 def test_benchmark_passages(spark, docs, empty):
     passage = sentence(2, 3000).split()[50:70]
-    bench = spark.createDataFrame([("a", " ".join(passage)), ("b", "ONE"), ("c", None), ("d", "absent words")], "item_id string, text string")
+    bench = spark.createDataFrame([("a", " ".join(passage)), ("b", "ONE"), ("c", None), ("d", "absent words"), (None, "code")], "item_id string, text string")
     rows = {r["doc_id"]: r for r in decontamination.benchmark_hits(docs, bench).withColumn("clean", decontamination.without_spans("text", "found_spans")).collect()}
     assert rows[9]["found_items"] == ["a"] and len(rows[9]["clean"].split()) == 2980
     assert rows[7]["found_items"] == ["b"] and rows[7]["clean"] == ""
+    assert rows[8]["found_items"] == [] and rows[8]["clean"] == "Ünï- 1"
     assert rows[1]["found_items"] == [] and rows[4]["n_words"] == 0
     large = spark.createDataFrame([(2**60 + 1, "x"), (None, "y")], "doc_id long, text string").coalesce(1)
     assert {r["doc_id"] for r in decontamination.benchmark_hits(large, bench).collect()} == {2**60 + 1, None}
