@@ -32,12 +32,12 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
 
 
 def with_row_numbers(df: DataFrame, name: str) -> DataFrame:
-    """``df`` stored with a number of its own for each row in column ``name``.
+    """``df`` with a number of its own for each row in column ``name``.
 
-    It tells rows apart whose ids are repeated or null. The rows are written, so
-    they have the same numbers each time they are read.
+    It tells rows apart whose ids are repeated or null. ``df`` must give the same
+    rows in the same order each time it is read, as stored tables do.
     """
-    return stored(df.withColumn(name, F.monotonically_increasing_id()), "numbered")
+    return df.withColumn(name, F.monotonically_increasing_id())
 
 
 def map_slices(df: DataFrame, function: Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]], schema: str, rows: int = 500) -> DataFrame:

@@ -20,6 +20,7 @@ BUCKETS = 1 << 18
 _SLICES = 16  # of the buckets, which are added up apart
 _SKETCH = 8  # words of 64 bits
 _KNOWN_WORDS = 200_000  # hashes a task remembers
+_KNOWN_CLASSES = 200_000
 
 _FOLD = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 
@@ -124,11 +125,15 @@ def gram_counts(parts: DataFrame) -> np.ndarray:
 
 def _signed(size: int, percent: int, counts: np.ndarray) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        shingles = Shingles(size)
+        shingles, seen = Shingles(size), set()
         for batch in batches:
-            sets = [g for g in map(shingles, batch["text"]) if len(g)]
-            signs = [rarest(g, counts, percent).view(np.int64) for g in sets]
-            cls = np.repeat(np.array([_class_of(g) for g in sets], np.int64), [len(s) for s in signs])
+            sets = {_class_of(g): g for g in map(shingles, batch["text"]) if len(g)}
+            new = [c for c in sets if c not in seen]  # copies have nothing to add
+            if len(seen) > _KNOWN_CLASSES:
+                seen.clear()
+            seen.update(new)
+            signs = [rarest(sets[c], counts, percent).view(np.int64) for c in new]
+            cls = np.repeat(np.array(new, np.int64), [len(s) for s in signs])
             yield pd.DataFrame({"sign": np.concatenate([*signs, np.empty(0, np.int64)]), "cls": cls})
 
     return run
@@ -157,11 +162,15 @@ def _may_be_similar(a: str, b: str, percent: int) -> Column:
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b, na, nb) that are similar: overlaps are counted per fragment and summed."""
+    """Pairs (a, b, na, nb) that are similar: overlaps are counted per fragment and summed.
+
+    Where ids are repeated, a class can have its fragments twice, which count once.
+    """
     one = sets.select(F.col("cls").alias("a"), "part", F.col("grams").alias("ga"))
     two = sets.select(F.col("cls").alias("b"), "part", F.col("grams").alias("gb"))
-    overlap = F.sum(F.size(F.array_intersect("ga", "gb"))).alias("common")
-    counted = pairs.join(one, "a").join(two, ["b", "part"]).groupBy("a", "b", "na", "nb").agg(overlap)
+    overlap = F.max(F.size(F.array_intersect("ga", "gb"))).alias("common")
+    parts = pairs.join(one, "a").join(two, ["b", "part"]).groupBy("a", "b", "na", "nb", "part").agg(overlap)
+    counted = parts.groupBy("a", "b", "na", "nb").agg(F.sum("common").alias("common"))
     return counted.where((100 + percent) * F.col("common") >= percent * (F.col("na") + F.col("nb"))).select("a", "b")
 
 
@@ -192,14 +201,13 @@ def similarity_groups(docs: DataFrame, size: int = 5, percent: int = 80, id_col:
     sets = rows.where("n > 0")
     heads = stored(sets.groupBy("cls").agg(F.min("id").alias("id"), F.min("n").alias("n"), F.min("sketch").alias("sketch")), "classes")
 
-    # Copies send nothing: one text of each class is signed.
-    one_each = texts.join(heads.select("id"), "id", "left_semi").select("text")
-    signed = stored(map_slices(one_each, _signed(size, percent, counts), "sign long, cls long"), "rarest")
+    signed = stored(map_slices(texts.select("text"), _signed(size, percent, counts), "sign long, cls long"), "rarest")
+    # Stored tables have a known size, so small ones are broadcast and the large side is not shuffled.
     shared = signed.groupBy("sign").agg(F.min("cls").alias("hub"), F.max("cls").alias("last")).where("hub < last").select("sign", "hub")
-    met = stored(signed.join(shared, "sign").distinct(), "signed")
-    involved = heads.join(met.select("cls").distinct(), "cls", "left_semi").select("id")
+    met = stored(signed.join(stored(shared, "shared"), "sign").distinct(), "signed")
+    involved = stored(heads.join(met.select("cls").distinct(), "cls", "left_semi").select("id"), "involved")
     grams = map_slices(texts.join(involved, "id", "left_semi").select("text"), _parted(size), "cls long, part int, grams array<long>")
-    grams = stored(grams.dropDuplicates(["cls", "part"]), "fragments")
+    grams = stored(grams, "fragments")
     facts = heads.select("cls", "n", "sketch")
 
     def pairs_of(joined: DataFrame) -> DataFrame:
