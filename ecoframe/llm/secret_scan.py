@@ -6,27 +6,33 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ecoframe.llm.common import stored
+from ecoframe.llm.common import documents, stored
+from ecoframe.sources.tables import read_input
 
 #: Labelled findings that a forest is fitted on, about.
 TRAINING_FINDINGS = 20_000
 #: Documents in which a word must occur to count as a dictionary word.
 DICTIONARY_DOCUMENTS = 3
 
-_PART = "A-Za-z0-9+/_=-"
-CANDIDATE = rf"(?<![{_PART}])(?=[{_PART}]*[0-9])[{_PART}]{{16,}}"
+_PART = "A-Za-z0-9+/_-"
+_LONG = rf"(?<![{_PART}])(?=[{_PART}]*[0-9])[{_PART}]{{16,}}={{0,2}}"
+# What is assigned to a name that speaks of a secret, whatever it consists of.
+_NAMED = r"""(?<=[=:]\s{0,2}["']?)(?<=(?i:key|token|secret|passw|password|pass|pwd|credential|auth)["']?\s{0,2}[=:]\s{0,2}["']?)[^\s"'=:,;][^\s"',;]{3,}"""
+CANDIDATE = f"{_NAMED}|{_LONG}"
 _NEAR = 40  # characters looked at on each side of a candidate
 
 FEATURES = ["length", "digits", "uppers", "hex", "changes", "distinct", "covered", "assigned", "quoted", "named_secret", "named_hash", "in_code", "in_tests"]
 
 
 def candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", path_col: str | None = None) -> DataFrame:
-    """All strings of 16 or more key characters with a digit, one row each.
+    """Strings that may be secrets, one row each.
 
-    Returns the id, ``path``, ``position`` (from 0), ``candidate`` and the
+    These are all strings of 16 or more key characters with a digit, and whatever
+    stands after ``password=``, ``"token": `` and the like, if it has four
+    characters or more. Returns the id, ``path``, ``position`` (from 0), ``candidate`` and the
     text right ``before`` and ``after`` it. Null texts have none.
     """
     text = F.col(text_col)
@@ -109,15 +115,39 @@ def judged(findings: DataFrame, forest: PipelineModel, threshold: float = 0.5) -
     return scored.withColumn("is_secret", F.col("score") >= threshold).drop("features", "votes", "rawPrediction", "prediction")
 
 
+def labelled_findings(labelled: DataFrame, label_col: str = "is_secret") -> DataFrame:
+    """Reviewed findings (``path``, ``line``, ``finding`` and the label) in the form of :func:`candidates`.
+
+    Rows without a finding, or whose line does not hold it, are left out.
+    """
+    at = F.position(F.col("finding"), F.col("line"))
+    rows = labelled.select(F.coalesce("path", F.lit("")).alias("path"), "line", F.col("finding").alias("candidate"), at.alias("at"), F.col(label_col).alias("is_secret"))
+    return rows.where((F.col("at") > 0) & (F.length("candidate") > 0)).select(
+        "is_secret",
+        "path",
+        (F.col("at") - 1).alias("position"),
+        "candidate",
+        F.right(F.left("line", F.col("at") - 1), F.lit(_NEAR)).alias("before"),
+        F.left(F.substr(F.col("line"), F.col("at") + F.length("candidate")), F.lit(_NEAR)).alias("after"),
+    )
+
+
 def find_secrets(docs: DataFrame, labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", path_col: str | None = None) -> DataFrame:
     """Every candidate of ``docs`` with the verdict of a forest trained on ``labelled``.
 
-    ``labelled`` has lines of ``text`` that hold one finding each, and
-    ``is_secret``, what a reviewer said of it. Candidates are described against
-    the dictionary of ``docs``, which is written to shared storage once, as are
-    the candidates. Columns: those of :func:`candidates` and :func:`judged`.
+    ``labelled`` has findings that reviewers judged: the ``path`` of the file, the
+    whole ``line``, the ``finding`` in it and ``is_secret``. Candidates are described
+    against the dictionary of ``docs``, which is written to shared storage once, as
+    are the candidates. A null path counts as ''. Columns: those of
+    :func:`candidates` and :func:`judged`.
     """
     words = stored(dictionary(docs, text_col), "dictionary")
-    findings = stored(described(candidates(labelled, "is_secret"), words), "findings")
+    findings = stored(described(labelled_findings(labelled), words), "findings")
     found = stored(candidates(docs, id_col, text_col, path_col), "candidates")
     return judged(described(found, words), train_forest(findings))
+
+
+def document_secrets(spark: SparkSession, root: str) -> DataFrame:
+    """Every candidate of the documents with the forest's verdict; the candidates themselves are hashed."""
+    found = find_secrets(documents(spark, root), read_input(spark, root, "secret_findings"), path_col="source")
+    return found.select("doc_id", "position", F.length("candidate").alias("length"), F.sha2("candidate", 256).alias("candidate_sha256"), "score", "is_secret")
