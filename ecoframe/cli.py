@@ -16,10 +16,10 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ecoframe.plans import emissions, impacts, overlay, pressure, sites, taxa, trees
+from ecoframe.plans import coverage, emissions, impacts, overlay, pressure, release_checks, sites, taxa, tree_places, trees
 from ecoframe.streaming import taxa_stream
 
-MODULES = (sites, impacts, pressure, overlay, emissions, trees, taxa, taxa_stream)
+MODULES = (sites, impacts, pressure, overlay, coverage, emissions, release_checks, trees, tree_places, taxa, taxa_stream)
 
 
 def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
