@@ -151,7 +151,10 @@ def balanced_shards(docs: DataFrame, links: DataFrame, shards: int = 8, id_col:
 
 
 def document_shards(spark: SparkSession, root: str) -> DataFrame:
-    """Eight shards of documents, equal texts together, with row counts at most one apart."""
+    """Eight shards of documents, equal texts together, with row counts at most one apart.
+
+    Null texts are not linked with each other.
+    """
     docs = documents(spark, root)
     links = docs.select(F.col("doc_id").alias("id"), F.md5("text").alias("link"))
     return balanced_shards(docs, links).select(
