@@ -205,9 +205,15 @@ def similarity_groups(docs: DataFrame, size: int = 5, percent: int = 80, id_col:
     # Stored tables have a known size, so small ones are broadcast and the large side is not shuffled.
     shared = signed.groupBy("sign").agg(F.min("cls").alias("hub"), F.max("cls").alias("last")).where("hub < last").select("sign", "hub")
     met = stored(signed.join(stored(shared, "shared"), "sign").distinct(), "signed")
-    involved = stored(heads.join(met.select("cls").distinct(), "cls", "left_semi").select("id"), "involved")
-    grams = map_slices(texts.join(involved, "id", "left_semi").select("text"), _parted(size), "cls long, part int, grams array<long>")
-    grams = stored(grams, "fragments")
+
+    def similar(pairs: DataFrame) -> DataFrame:
+        """Those of ``pairs`` that are similar; only texts of a pair are cut into fragments."""
+        pairs = stored(pairs, "pairs")
+        needed = pairs.select(F.explode(F.array("a", "b")).alias("cls")).distinct()
+        needed = stored(heads.join(needed, "cls", "left_semi").select("id"), "needed")
+        grams = map_slices(texts.join(needed, "id", "left_semi").select("text"), _parted(size), "cls long, part int, grams array<long>")
+        return stored(_similar(pairs, stored(grams, "fragments"), percent), "similar")
+
     facts = heads.select("cls", "n", "sketch")
 
     def pairs_of(joined: DataFrame) -> DataFrame:
@@ -219,11 +225,11 @@ def similarity_groups(docs: DataFrame, size: int = 5, percent: int = 80, id_col:
     near = spokes.join(facts.alias("x"), "cls").join(facts.alias("y"), F.col("hub") == F.col("y.cls")).where(_may_be_similar("x", "y", percent))
     near = stored(pairs_of(near), "near")
     one = near.groupBy("b", "nb").agg(F.min(F.struct("a", "na")).alias("x")).select("x.a", "b", "x.na", "nb")
-    groups = components(_similar(one, grams, percent))
+    groups = components(similar(one))
     home = [groups.select(F.col("node").alias(k), F.col("component").alias(f"home_{k}")) for k in ("a", "b")]
     rest = near.join(home[0], "a", "left").join(home[1], "b", "left").where(~F.col("home_a").eqNullSafe(F.col("home_b")) | F.col("home_a").isNull())
-    more = _similar(rest.join(one, ["a", "b"], "left_anti").select("a", "b", "na", "nb"), grams, percent)
-    groups = merged(groups, stored(more, "similar"))
+    more = similar(rest.join(one, ["a", "b"], "left_anti").select("a", "b", "na", "nb"))
+    groups = merged(groups, more)
 
     for one_per_group in (True, False):
         members = met.join(groups, F.col("cls") == F.col("node"), "left").select("sign", "cls", F.coalesce("component", "cls").alias("component"))
@@ -236,7 +242,7 @@ def similarity_groups(docs: DataFrame, size: int = 5, percent: int = 80, id_col:
         x, y = apart.where("component <> main").alias("x"), apart.alias("y")
         other = (F.col("x.sign") == F.col("y.sign")) & (F.col("x.component") != F.col("y.component"))
         cross = pairs_of(x.join(y, other & _may_be_similar("x", "y", percent)))
-        more = stored(_similar(cross, grams, percent), "similar")
+        more = similar(cross)
         if not more.isEmpty():
             groups = merged(groups, more)
 
