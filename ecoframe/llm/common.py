@@ -14,6 +14,8 @@ from pyspark.sql.types import StructType
 
 from ecoframe.sources.tables import read_input, work_dir
 
+# Spark's setting to delete the shuffle files of a query when it ends, not when the driver next collects garbage.
+_REMOVE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 def documents(spark: SparkSession, root: str) -> DataFrame:
     """The ``documents`` table of folder ``root``."""
@@ -24,11 +26,18 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` to a fresh folder on the cluster's shared storage and read it back.
 
     Later plans start from the files, so they neither recompute ``df`` nor
-    depend on the executors that made it.
+    depend on the executors that made it. Its shuffle files are no longer
+    needed then, and are removed at once.
     """
-    path = work_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = work_dir(spark, purpose)
+    before = spark.conf.get(_REMOVE_SHUFFLES, "false")
+    spark.conf.set(_REMOVE_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(_REMOVE_SHUFFLES, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def with_row_numbers(df: DataFrame, name: str) -> DataFrame:
