@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ecoframe.llm.common import documents
+from ecoframe.llm.common import documents, stored
 from ecoframe.sources.tables import read_input
 
 #: Benchmark text handled at once; a larger benchmark takes more passes over the documents.
@@ -216,6 +216,8 @@ def benchmark_hits(
     are searched backwards at once, and occurrences are located from sampled
     positions. The benchmark is the query set: it passes through the driver in
     parts of ``BENCHMARK_CHARS`` characters, each searched in all documents.
+    The result of a full part is stored before the next part is read, so that
+    neither the driver nor a plan holds more than one.
 
     Adds ``n_words``, ``found_items`` (sorted ids, as strings) and
     ``found_spans`` (character spans of covered words, merged over
@@ -234,7 +236,7 @@ def benchmark_hits(
         part.append((item, text))
         chars += len(text or "")
         if chars >= BENCHMARK_CHARS:
-            docs = docs.mapInArrow(_scan(Phrases(part, size), text_col), docs.schema)
+            docs = stored(docs.mapInArrow(_scan(Phrases(part, size), text_col), docs.schema), "benchmark-hits")
             part, chars, passes = [], 0, passes + 1
     if part or not passes:
         docs = docs.mapInArrow(_scan(Phrases(part, size), text_col), docs.schema)

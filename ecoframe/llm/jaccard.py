@@ -210,8 +210,9 @@ def similarity_groups(docs: DataFrame, size: int = 5, percent: int = 80, id_col:
         """Those of ``pairs`` that are similar; only texts of a pair are cut into fragments."""
         pairs = stored(pairs, "pairs")
         needed = pairs.select(F.explode(F.array("a", "b")).alias("cls")).distinct()
-        needed = stored(heads.join(needed, "cls", "left_semi").select("id"), "needed")
-        grams = map_slices(texts.join(needed, "id", "left_semi").select("text"), _parted(size), "cls long, part int, grams array<long>")
+        needed = stored(heads.join(needed, "cls", "left_semi").select(F.col("id").alias("wanted")), "needed")
+        wanted = texts.join(needed, F.col("id").eqNullSafe(F.col("wanted")), "left_semi")  # a class may have null ids only
+        grams = map_slices(wanted.select("text"), _parted(size), "cls long, part int, grams array<long>")
         return stored(_similar(pairs, stored(grams, "fragments"), percent), "similar")
 
     facts = heads.select("cls", "n", "sketch")

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ecoframe.llm.common import documents, map_slices, stored
+from ecoframe.sources.tables import read_input
 
 #: Hash buckets for sequences of three UTF-8 bytes.
 BUCKETS = 1 << 15
@@ -182,7 +183,21 @@ def identified(
     )
 
 
-def document_languages(spark: SparkSession, root: str) -> DataFrame:
-    """Language of every document; ``lang`` is what its markup declared, ``source`` its host."""
-    docs = documents(spark, root)
-    return identified(docs, train_text_model(docs), declared_col="lang", address_col="source")
+def visible_text(html: str) -> Column:
+    """Text of html column ``html``: markup, scripts, styles, comments and character references become blanks."""
+    hidden = r"(?is)<script\b.*?</script\s*>|<style\b.*?</style\s*>|<!--.*?-->|<[^>]*>|&#?\w+;"
+    return F.regexp_replace(html, hidden, " ")
+
+
+def declared_language(html: str) -> Column:
+    """Value of the ``lang`` attribute of the html element; empty without one."""
+    return F.regexp_extract(html, r"""(?i)<html\b[^>]*?\slang\s*=\s*["']?([a-z]+)""", 1)
+
+
+def page_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Language of every web page, from its text, the language that its markup declares and its address.
+
+    The text model is fitted on the labelled ``documents``.
+    """
+    pages = read_input(spark, root, "pages").select("page_id", "url", visible_text("html").alias("text"), declared_language("html").alias("declared"))
+    return identified(pages, train_text_model(documents(spark, root)), "page_id", declared_col="declared", address_col="url")

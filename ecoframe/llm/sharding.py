@@ -153,10 +153,10 @@ def balanced_shards(docs: DataFrame, links: DataFrame, shards: int = 8, id_col:
 def document_shards(spark: SparkSession, root: str) -> DataFrame:
     """Eight shards of documents, equal texts together, with row counts at most one apart.
 
-    Null texts are not linked with each other.
+    Null texts count as equal to each other, but not to empty ones.
     """
     docs = documents(spark, root)
-    links = docs.select(F.col("doc_id").alias("id"), F.md5("text").alias("link"))
+    links = docs.select(F.col("doc_id").alias("id"), F.coalesce(F.md5("text"), F.lit("no text")).alias("link"))
     return balanced_shards(docs, links).select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
     )
