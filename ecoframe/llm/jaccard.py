@@ -81,12 +81,22 @@ def bucket(grams: np.ndarray) -> np.ndarray:
     return (grams >> np.uint64(20)).astype(np.int64) & (BUCKETS - 1)
 
 
-def sketch(grams: np.ndarray) -> np.ndarray:
+def sketch(grams: np.ndarray, words: int = _SKETCH) -> np.ndarray:
     """Parity of the n-grams per bit; two sets differ in no fewer n-grams than their sketches in bits."""
-    odd = np.bincount((grams >> np.uint64(16) & np.uint64(64 * _SKETCH - 1)).astype(np.int64), minlength=64 * _SKETCH) & 1
+    odd = np.bincount((grams >> np.uint64(16) & np.uint64(64 * words - 1)).astype(np.int64), minlength=64 * words) & 1
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
+def long_sketch(grams: np.ndarray) -> np.ndarray | None:
+    """A sketch with at least one bit per n-gram, for sets that fill the usual one; None for others.
+
+    Its number of words is a power of two. A sketch of half the length is the
+    XOR of its halves, so sets of different sizes can be compared.
+    """
+    words = 1 << max(0, -(-len(grams) // 64) - 1).bit_length()
+    return sketch(grams, words) if words > _SKETCH else None
+
+
 def _class_of(grams: np.ndarray) -> int:
     return xxhash.xxh3_64_intdigest(grams.tobytes()) - 2**63
 
@@ -100,9 +110,9 @@ def _described(size: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.Data
             sets = [shingles(text) for text in batch["text"]]
             counts += np.bincount(bucket(np.concatenate([np.empty(0, np.uint64), *sets])), minlength=BUCKETS)
             cls = pd.Series([_class_of(g) if len(g) else None for g in sets], dtype="Int64", index=batch.index)
-            yield pd.DataFrame({"id": batch["id"], "n": [len(g) for g in sets], "cls": cls, "sketch": [sketch(g) for g in sets], "slice": None, "counts": None})
+            yield pd.DataFrame({"id": batch["id"], "n": [len(g) for g in sets], "cls": cls, "sketch": [sketch(g) for g in sets], "long_sketch": [long_sketch(g) for g in sets], "slice": None, "counts": None})
         parts = [c.tobytes() for c in np.split(counts, _SLICES)]
-        yield pd.DataFrame({"id": None, "n": None, "cls": None, "sketch": None, "slice": range(_SLICES), "counts": parts})
+        yield pd.DataFrame({"id": None, "n": None, "cls": None, "sketch": None, "long_sketch": None, "slice": range(_SLICES), "counts": parts})
 
     return run
 
@@ -161,6 +171,22 @@ def _may_be_similar(a: str, b: str, percent: int) -> Column:
     return (100 * F.least(na, nb) >= percent * F.greatest(na, nb)) & ((100 + percent) * bits <= (100 - percent) * (na + nb))
 
 
+def _halved(words: Column) -> Column:
+    half = (F.size(words) / 2).cast("int")
+    return F.zip_with(F.slice(words, F.lit(1), half), F.slice(words, half + 1, half), lambda x, y: x.bitwiseXOR(y))
+
+
+def _without_far(pairs: DataFrame, heads: DataFrame, percent: int) -> DataFrame:
+    """``pairs`` (a, b, na, nb) without those whose long sketches prove that the sets are less similar."""
+    words = heads.select("cls", F.coalesce("long_sketch", "sketch").alias("words"))
+    x, y = F.col("x"), F.col("y")
+    found = pairs.join(words.select(F.col("cls").alias("a"), F.col("words").alias("x")), "a").join(words.select(F.col("cls").alias("b"), F.col("words").alias("y")), "b")
+    even = found.withColumns({"x": F.when(F.size(x) > F.size(y), _halved(x)).otherwise(x), "y": F.when(F.size(y) > F.size(x), _halved(y)).otherwise(y)})
+    bits = F.aggregate(F.zip_with(x, y, lambda v, w: F.bit_count(v.bitwiseXOR(w))), F.lit(0), lambda s, n: s + n)
+    far = (F.size(x) == F.size(y)) & ((100 + percent) * bits > (100 - percent) * (F.col("na") + F.col("nb")))
+    return even.where(~far).select(pairs.columns)
+
+
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Pairs (a, b, na, nb) that are similar: overlaps are counted per fragment and summed.
 
@@ -194,12 +220,12 @@ def similarity_groups(docs: DataFrame, size: int = 5, percent: int = 80, id_col:
     """
     id_type = docs.schema[id_col].dataType.simpleString()
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    described = f"id {id_type}, n long, cls long, sketch array<long>, slice int, counts binary"
+    described = f"id {id_type}, n long, cls long, sketch array<long>, long_sketch array<long>, slice int, counts binary"
     rows = stored(map_slices(texts, _described(size), described), "shingles")
     counts = gram_counts(rows.where("slice is not null"))
     rows = rows.where("slice is null").drop("slice", "counts")
     sets = rows.where("n > 0")
-    heads = stored(sets.groupBy("cls").agg(F.min("id").alias("id"), F.min("n").alias("n"), F.min("sketch").alias("sketch")), "classes")
+    heads = stored(sets.groupBy("cls").agg(*[F.min(c).alias(c) for c in ("id", "n", "sketch", "long_sketch")]), "classes")
 
     signed = stored(map_slices(texts.select("text"), _signed(size, percent, counts), "sign long, cls long"), "rarest")
     # Stored tables have a known size, so small ones are broadcast and the large side is not shuffled.
@@ -208,7 +234,7 @@ def similarity_groups(docs: DataFrame, size: int = 5, percent: int = 80, id_col:
 
     def similar(pairs: DataFrame) -> DataFrame:
         """Those of ``pairs`` that are similar; only texts of a pair are cut into fragments."""
-        pairs = stored(pairs, "pairs")
+        pairs = stored(_without_far(pairs, heads, percent), "pairs")
         needed = pairs.select(F.explode(F.array("a", "b")).alias("cls")).distinct()
         needed = stored(heads.join(needed, "cls", "left_semi").select(F.col("id").alias("wanted")), "needed")
         wanted = texts.join(needed, F.col("id").eqNullSafe(F.col("wanted")), "left_semi")  # a class may have null ids only

@@ -44,3 +44,18 @@ def test_template_pages_do_not_meet(spark):
     counts = sum(jaccard.np.bincount(jaccard.bucket(s), minlength=jaccard.BUCKETS) for s in sets)
     signs = [set(jaccard.rarest(s, counts, 80).tolist()) for s in sets]
     assert all(signs) and len(set().union(*signs)) == sum(map(len, signs))
+
+
+@pytest.mark.parametrize("percent", [80, 90])
+def test_long_texts_that_share_little_are_not_compared_whole(spark, percent):
+    """Long sketches rule out unrelated pairs, also of sets whose sketches differ in length, and keep every similar one."""
+    rng = jaccard.np.random.default_rng(1)
+    base = rng.integers(0, 2**63, 8400).astype(jaccard.np.uint64)
+    sets = [base[:8180], base[:8200], base[15:8215], base[-8190:], *(rng.integers(0, 2**63, n).astype(jaccard.np.uint64) for n in (8150, 8210)), base[:30], base[:31]]
+    rows = [(k, jaccard.sketch(g).tolist(), w if w is None else w.tolist()) for k, g in enumerate(sets) for w in [jaccard.long_sketch(g)]]
+    assert len({len(w or ()) for _, _, w in rows}) == 3
+    pairs = [(a, b, len(sets[a]), len(sets[b])) for b in range(len(sets)) for a in range(b) if len(sets[b]) > 100 or len(sets[a]) < 100]
+    heads = spark.createDataFrame(rows, "cls long, sketch array<long>, long_sketch array<long>")
+    kept = {(r["a"], r["b"]) for r in jaccard._without_far(spark.createDataFrame(pairs, "a long, b long, na long, nb long"), heads, percent).collect()}
+    shared = {(a, b): len(jaccard.np.intersect1d(sets[a], sets[b])) / len(jaccard.np.union1d(sets[a], sets[b])) for a, b, _, _ in pairs}
+    assert kept == {p for p, part in shared.items() if part >= percent / 100} and len(kept) == 7
