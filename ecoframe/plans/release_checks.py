@@ -62,7 +62,9 @@ def misspelt_facilities_df(reported: DataFrame, register: DataFrame) -> DataFram
         spelt = spread.select(who, F.concat(number, F.lit("\n"), spelling(name)).alias("spelt"))
         return spelt.select(who, F.explode(shortened(F.col("spelt"))).alias("key"))
 
-    met = keyed(missing, "id", *FACILITY).join(keyed(known, "entry", "REGISTER_ICP", "REGISTER_PROVOZOVNA"), "key").select("id", "entry").distinct()
+    # Spark takes the keys for as few as the rows they come from; unless told to merge, it would send them all to every executor.
+    keys = keyed(known, "entry", "REGISTER_ICP", "REGISTER_PROVOZOVNA").hint("merge")
+    met = keyed(missing, "id", *FACILITY).join(keys, "key").select("id", "entry").distinct()
     edits = F.levenshtein("ICP", "REGISTER_ICP") + F.levenshtein(spelling("Nazev_provozovny"), spelling("REGISTER_PROVOZOVNA"))
     pairs = met.join(missing, "id").join(known, "entry").withColumn("EDITS", edits)
     return pairs.where(F.col("EDITS") <= MOST_EDITS).select(*FACILITY, "REGISTER_ICP", "REGISTER_PROVOZOVNA", "EDITS", "N_ROWS")

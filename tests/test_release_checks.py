@@ -39,6 +39,13 @@ def test_facilities_against_all_pairs(spark):
     assert len(got) > 8
 
 
+def test_spellings_are_not_broadcast(spark, sample_root):
+    """Each facility has hundreds of shortened spellings, too many for the memory of one process."""
+    plan = release_checks.misspelt_facilities(spark, sample_root)._jdf.queryExecution().executedPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join [key#" in line]
+    assert joins and all("SortMergeJoin" in line for line in joins)
+
+
 def report(icp, year, amount, unit="kg/rok", substance="Toluen"):
     return {"ICP": icp, "Nazev_provozovny": "A", "Rok": str(year), "Nazev_typu_uniku": "vzduch", "Nazev_latky": substance, "Mnozstvi_celkem": amount, "Jednotka": unit}
 
