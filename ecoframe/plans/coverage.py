@@ -48,11 +48,16 @@ def tiled_zones_df(zones: DataFrame) -> DataFrame:
     """The zones (``circles``, a list of x, y and radius) that reach each tile.
 
     Of zones around one point only the largest counts, as it covers the others.
+    On a tile that lies wholly in one zone, that zone stands for all.
     """
     discs = zones.groupBy("zx", "zy").agg(F.max("radius_m").alias("r"))
     across = discs.select("*", _tiles(F.col("zx") - F.col("r"), F.col("zx") + F.col("r")).alias("tx"))
     placed = across.select("*", _tiles(F.col("zy") - F.col("r"), F.col("zy") + F.col("r")).alias("ty"))
-    return placed.groupBy("tx", "ty").agg(F.flatten(F.collect_list(F.array("zx", "zy", "r"))).alias("circles"))
+    far = [F.greatest(F.col(z) - F.col(t) * TILE_METRES, (F.col(t) + 1) * TILE_METRES - F.col(z)) for z, t in (("zx", "tx"), ("zy", "ty"))]
+    circle = F.array("zx", "zy", "r")
+    whole = F.min(F.when(F.hypot(*far) <= F.col("r"), F.struct("zx", "zy", "r")))
+    found = placed.groupBy("tx", "ty").agg(whole.alias("w"), F.flatten(F.collect_list(circle)).alias("all"))
+    return found.select("tx", "ty", F.when(F.col("w").isNotNull(), F.array("w.zx", "w.zy", "w.r")).otherwise(F.col("all")).alias("circles"))
 
 
 def _hectares(tiles: DataFrame, keys: list[str], name: str) -> DataFrame:

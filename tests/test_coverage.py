@@ -4,9 +4,11 @@ import math
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
 
-from ecoframe.functions.areas import covered_area
+from ecoframe.functions import areas
+from ecoframe.functions.areas import covered_area, covered_by_circles
 from ecoframe.plans import coverage
 from rows import table
 
@@ -57,6 +59,25 @@ def test_random_shapes_against_strips():
         assert covered_area(np.vstack([ring(s) for s in stars]), circles, BOX) == pytest.approx(total, rel=2e-3)
 
 
+@pytest.mark.parametrize("count", [1, 13, 60, 200])
+def test_many_circles_give_the_same_area(count):
+    rng = np.random.default_rng(count)
+    circles = np.column_stack([rng.uniform(-30, 130, count), rng.uniform(-30, 130, count), rng.choice([4, 9, 20], count).astype(float)])
+    site = np.vstack([ring(square(5, 10, 70)), ring(square(30, 30, 20))[:, [2, 3, 0, 1]]])
+    assert covered_by_circles(site, circles, BOX) == pytest.approx(covered_area(site, circles, BOX), rel=1e-9)
+
+
+def test_few_circles_are_compared_at_once(monkeypatch):
+    """However many zones overlap on a tile, their outlines are not all crossed with each other."""
+    seen = []
+    monkeypatch.setattr(areas, "covered_area", lambda edges, circles, box: seen.append(len(circles)) or covered_area(edges, circles, box))
+    rng = np.random.default_rng(1)
+    circles = np.column_stack([rng.uniform(0, 100, 5000), rng.uniform(0, 100, 5000), np.full(5000, 10.0)])
+    flat = (pd.Series([x.ravel()]) for x in (ring(square(0, 0, 100)), circles))
+    found = areas.covered_in_square.func(*flat, *(pd.Series([v]) for v in (0.0, 0.0, 100.0)))
+    assert found[0] == pytest.approx(10_000, rel=1e-2) and seen and max(seen) <= areas.FEW_CIRCLES
+
+
 def boundary(i, code, dataset, points, hole=False):
     return {"ring_id": i, "dataset": dataset, "SITECODE": code, "NAZEV": code, "ROZL": 1.0, "part_no": 1, "hole": hole, "points": points}
 
