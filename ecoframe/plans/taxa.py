@@ -2,7 +2,7 @@
 
 Listing pages give one record per table row (code, web id, name, actual
 tree count); a record's detail page lists its species (Czech and Latin
-name, count). Each page is parsed once, in an Arrow-batched pandas UDF that
+name, count). Each page is parsed once, in an Arrow UDF that
 returns its table rows; selecting, numbering and typing the cells is done
 with Spark higher-order functions on that array, so no window or shuffle is
 needed to number the rows of a page.

@@ -1,8 +1,11 @@
 """Extraction from stored pages of the tree website, on made-up pages."""
 
 import datetime as dt
+import tracemalloc
 
-from ecoframe.functions.html import parse_table_rows
+import pyarrow as pa
+
+from ecoframe.functions.html import parse_pages, parse_table_rows
 from ecoframe.plans import taxa
 from rows import table
 
@@ -152,3 +155,18 @@ def test_marked_sections_do_not_stop_parsing():
     # Made-up page with markup the standard parser rejects.
     page = "<![foo[ x ]]><table class='table-body'><tr><td><![ bogus ]]>x</td><td>y</td></tr></table>"
     assert parse_table_rows(page) == [{"cells": ["<![ bogus ]]>x", "y"], "hrefs": [None, None]}]
+
+
+def test_memory_of_parsing_does_not_grow_with_the_number_of_pages():
+    row = [("dub letní", "Quercus robur", str(n)) for n in range(20)]
+
+    def peak(count):
+        pages = pa.array([detail_page(row), None] * (count // 2))
+        tracemalloc.start()
+        rows = parse_pages(pages, form_name="frm_strom_druhy", prefer_tbody=True)
+        most = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        assert rows.to_pylist() == [parse_table_rows(p, form_name="frm_strom_druhy", prefer_tbody=True) for p in pages.to_pylist()]
+        return most
+
+    assert peak(1000) < 1.5 * peak(200)
