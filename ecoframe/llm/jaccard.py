@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ecoframe.llm.common import documents, map_slices, stored
@@ -21,6 +21,7 @@ _SLICES = 16  # of the buckets, which are added up apart
 _SKETCH = 8  # words of 64 bits
 _KNOWN_WORDS = 200_000  # hashes a task remembers
 _KNOWN_CLASSES = 200_000
+_PARTNERS = 4  # of a class in a group of near copies, before it meets all of it
 
 _FOLD = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 
@@ -134,6 +135,8 @@ def gram_counts(parts: DataFrame) -> np.ndarray:
 
 
 def _signed(size: int, percent: int, counts: np.ndarray) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """The rarest n-grams of each class, and how many n-grams it has ``left`` from there on in the order of the corpus."""
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         shingles, seen = Shingles(size), set()
         for batch in batches:
@@ -144,7 +147,8 @@ def _signed(size: int, percent: int, counts: np.ndarray) -> Callable[[Iterator[p
             seen.update(new)
             signs = [rarest(sets[c], counts, percent).view(np.int64) for c in new]
             cls = np.repeat(np.array(new, np.int64), [len(s) for s in signs])
-            yield pd.DataFrame({"sign": np.concatenate([*signs, np.empty(0, np.int64)]), "cls": cls})
+            left = [len(sets[c]) - np.arange(len(s)) for c, s in zip(new, signs)]
+            yield pd.DataFrame({"sign": np.concatenate([*signs, np.empty(0, np.int64)]), "cls": cls, "left": np.concatenate([*left, np.empty(0, np.int64)])})
 
     return run
 
@@ -171,6 +175,15 @@ def _may_be_similar(a: str, b: str, percent: int) -> Column:
     return (100 * F.least(na, nb) >= percent * F.greatest(na, nb)) & ((100 + percent) * bits <= (100 - percent) * (na + nb))
 
 
+def _may_start(a: str, b: str, percent: int) -> Column:
+    """False where the n-gram that ``a`` and ``b`` share can't be the first one that they share as similar sets.
+
+    They have nothing in common before it, so no more than what is left of the
+    smaller rest. Each similar pair passes at the first n-gram that it shares.
+    """
+    return (100 + percent) * F.least(f"{a}.left", f"{b}.left") >= percent * (F.col(f"{a}.n") + F.col(f"{b}.n"))
+
+
 def _halved(words: Column) -> Column:
     half = (F.size(words) / 2).cast("int")
     return F.zip_with(F.slice(words, F.lit(1), half), F.slice(words, half + 1, half), lambda x, y: x.bitwiseXOR(y))
@@ -208,8 +221,8 @@ def similarity_groups(docs: DataFrame, size: int = 5, percent: int = 80, id_col:
     are compared in steps, so that a large group of near copies does not become
     all its pairs: first each class with the smallest that has the n-gram (one
     such class, then those in other groups), then one class of each group found
-    so far with those of other groups, and last all classes that the links still
-    leave in different groups.
+    so far with a few of other groups, then each class with a few of other groups,
+    and last all classes that the links still leave in different groups.
     Every candidate is decided by its exact overlap, summed over fragments of
     the n-gram order.
 
@@ -227,14 +240,14 @@ def similarity_groups(docs: DataFrame, size: int = 5, percent: int = 80, id_col:
     sets = rows.where("n > 0")
     heads = stored(sets.groupBy("cls").agg(*[F.min(c).alias(c) for c in ("id", "n", "sketch", "long_sketch")]), "classes")
 
-    signed = stored(map_slices(texts.select("text"), _signed(size, percent, counts), "sign long, cls long"), "rarest")
+    signed = stored(map_slices(texts.select("text"), _signed(size, percent, counts), "sign long, cls long, left long"), "rarest")
     # Stored tables have a known size, so small ones are broadcast and the large side is not shuffled.
     shared = signed.groupBy("sign").agg(F.min("cls").alias("hub"), F.max("cls").alias("last")).where("hub < last").select("sign", "hub")
     met = stored(signed.join(stored(shared, "shared"), "sign").distinct(), "signed")
 
     def similar(pairs: DataFrame) -> DataFrame:
         """Those of ``pairs`` that are similar; only texts of a pair are cut into fragments."""
-        pairs = stored(_without_far(pairs, heads, percent), "pairs")
+        pairs = stored(pairs, "pairs")
         needed = pairs.select(F.explode(F.array("a", "b")).alias("cls")).distinct()
         needed = stored(heads.join(needed, "cls", "left_semi").select(F.col("id").alias("wanted")), "needed")
         wanted = texts.join(needed, F.col("id").eqNullSafe(F.col("wanted")), "left_semi")  # a class may have null ids only
@@ -246,32 +259,49 @@ def similarity_groups(docs: DataFrame, size: int = 5, percent: int = 80, id_col:
     def pairs_of(joined: DataFrame) -> DataFrame:
         a, b = F.struct("x.cls", "x.n"), F.struct("y.cls", "y.n")
         found = joined.select(F.least(a, b).alias("p"), F.greatest(a, b).alias("q")).distinct()
-        return found.select(F.col("p.cls").alias("a"), F.col("q.cls").alias("b"), F.col("p.n").alias("na"), F.col("q.n").alias("nb"))
+        found = found.select(F.col("p.cls").alias("a"), F.col("q.cls").alias("b"), F.col("p.n").alias("na"), F.col("q.n").alias("nb"))
+        return stored(_without_far(stored(found, "met"), heads, percent), "near")
+
+    def some_of(pairs: DataFrame, partners: int) -> DataFrame:
+        """Up to ``partners`` of the ``pairs`` of each ``b``."""
+        chosen = pairs.groupBy("b", "nb", F.pmod(F.xxhash64("a", "b"), F.lit(partners)).alias("k")).agg(F.min(F.struct("a", "na")).alias("x"))
+        return chosen.select("x.a", "b", "x.na", "nb")
+
+    def still_apart(pairs: DataFrame, tried: DataFrame, groups: DataFrame) -> DataFrame:
+        """Those of ``pairs`` that are not ``tried`` yet and lie in different groups."""
+        home = [groups.select(F.col("node").alias(k), F.col("component").alias(f"home_{k}")) for k in ("a", "b")]
+        rest = pairs.join(home[0], "a", "left").join(home[1], "b", "left").where(~F.col("home_a").eqNullSafe(F.col("home_b")) | F.col("home_a").isNull())
+        return rest.join(tried, ["a", "b"], "left_anti").select("a", "b", "na", "nb")
 
     spokes = met.where("cls <> hub").select("cls", "hub").distinct()
     near = spokes.join(facts.alias("x"), "cls").join(facts.alias("y"), F.col("hub") == F.col("y.cls")).where(_may_be_similar("x", "y", percent))
-    near = stored(pairs_of(near), "near")
-    one = near.groupBy("b", "nb").agg(F.min(F.struct("a", "na")).alias("x")).select("x.a", "b", "x.na", "nb")
+    near = pairs_of(near)
+    one = some_of(near, 1)
     groups = components(similar(one))
-    home = [groups.select(F.col("node").alias(k), F.col("component").alias(f"home_{k}")) for k in ("a", "b")]
-    rest = near.join(home[0], "a", "left").join(home[1], "b", "left").where(~F.col("home_a").eqNullSafe(F.col("home_b")) | F.col("home_a").isNull())
-    more = similar(rest.join(one, ["a", "b"], "left_anti").select("a", "b", "na", "nb"))
-    groups = merged(groups, more)
+    groups = merged(groups, similar(still_apart(near, one, groups)))
 
+    possible = _may_start("x", "y", percent) & _may_be_similar("x", "y", percent)
     for one_per_group in (True, False):
-        members = met.join(groups, F.col("cls") == F.col("node"), "left").select("sign", "cls", F.coalesce("component", "cls").alias("component"))
+        members = met.join(groups, F.col("cls") == F.col("node"), "left").select("sign", "cls", "left", F.coalesce("component", "cls").alias("component"))
         if one_per_group:
-            members = members.groupBy("sign", "component").agg(F.min("cls").alias("cls"))
+            members = members.groupBy("sign", "component").agg(F.min(F.struct("cls", "left")).alias("x")).select("sign", "component", "x.*")
         counts = members.groupBy("sign", "component").count()
         split = counts.groupBy("sign").agg(F.count(F.lit(1)).alias("groups"), F.max_by("component", F.struct("count", "component")).alias("main"))
-        apart = members.join(split.where("groups > 1"), "sign").join(facts, "cls").select("sign", "cls", "component", "main", "n", "sketch")
+        apart = members.join(split.where("groups > 1"), "sign").join(facts, "cls").select("sign", "cls", "left", "component", "main", "n", "sketch")
         apart = stored(apart, "apart")
-        x, y = apart.where("component <> main").alias("x"), apart.alias("y")
-        other = (F.col("x.sign") == F.col("y.sign")) & (F.col("x.component") != F.col("y.component"))
-        cross = pairs_of(x.join(y, other & _may_be_similar("x", "y", percent)))
-        more = similar(cross)
-        if not more.isEmpty():
-            groups = merged(groups, more)
+        if one_per_group:
+            row = F.struct("cls", "left", "n", "sketch")
+            mixed = Window.partitionBy("sign").orderBy(F.xxhash64("sign", "cls"))
+            partners = F.array(*[F.lead(row, k).over(mixed) for k in range(1, _PARTNERS + 1)])
+            joined = apart.select(row.alias("x"), partners.alias("partners")).select("x", F.explode("partners").alias("y"))
+            joined = joined.where("y is not null").where(possible)
+        else:
+            x, y = apart.where("component <> main").alias("x"), apart.alias("y")
+            joined = x.join(y, (F.col("x.sign") == F.col("y.sign")) & (F.col("x.component") != F.col("y.component")) & possible)
+        cross = pairs_of(joined)
+        some = some_of(cross, _PARTNERS)
+        groups = merged(groups, similar(some))
+    groups = merged(groups, similar(still_apart(cross, some, groups)))
 
     least = heads.join(groups, F.col("cls") == F.col("node")).groupBy("component").agg(F.min("id").alias("least"))
     labels = groups.join(least, "component").select(F.col("node").alias("cls"), "least")

@@ -59,3 +59,27 @@ def test_long_texts_that_share_little_are_not_compared_whole(spark, percent):
     kept = {(r["a"], r["b"]) for r in jaccard._without_far(spark.createDataFrame(pairs, "a long, b long, na long, nb long"), heads, percent).collect()}
     shared = {(a, b): len(jaccard.np.intersect1d(sets[a], sets[b])) / len(jaccard.np.union1d(sets[a], sets[b])) for a, b, _, _ in pairs}
     assert kept == {p for p, part in shared.items() if part >= percent / 100} and len(kept) == 7
+
+
+def test_pairs_are_met_at_the_first_ngram_that_they_share(spark):
+    """Every similar pair passes there, and sets that share only a late one of their rarest n-grams do not meet."""
+    np = jaccard.np
+    rng = np.random.default_rng(2)
+    base = rng.integers(0, 2**63, 300).astype(np.uint64)
+    sets = [np.unique(np.concatenate([rng.choice(base, 290, replace=False), rng.integers(0, 2**63, k).astype(np.uint64)])) for k in range(12)]
+    lone = [np.unique(np.append(rng.integers(2**40, 2**63, 299), 2**62).astype(np.uint64)) for _ in range(2)]
+    counts = np.bincount(jaccard.bucket(np.concatenate(sets)), minlength=jaccard.BUCKETS)
+    counts[jaccard.bucket(np.array([2**62], np.uint64))] = 99  # all others are rarer
+    orders = [list(jaccard.rarest(g, counts, 90)) for g in sets] + [[*jaccard.rarest(g, counts, 90)[:30], np.uint64(2**62)] for g in lone]
+    sizes = [len(g) for g in [*sets, *lone]]
+    rows = []
+    for b in range(len(orders)):
+        for a in range(b):
+            first = next((g for g in orders[a] if g in orders[b]), None)
+            if first is not None:
+                rows.append((a, b, *[(sizes[k], sizes[k] - orders[k].index(first)) for k in (a, b)]))
+    pairs = spark.createDataFrame(rows, "a int, b int, x struct<n: long, left: long>, y struct<n: long, left: long>")
+    met = {(r["a"], r["b"]) for r in pairs.where(jaccard._may_start("x", "y", 90)).collect()}
+    similar = {(a, b) for b in range(12) for a in range(b) if 100 * len(np.intersect1d(sets[a], sets[b])) >= 90 * len(np.union1d(sets[a], sets[b]))}
+    assert similar and similar <= met
+    assert (12, 13) in {r[:2] for r in rows} and (12, 13) not in met
