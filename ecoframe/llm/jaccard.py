@@ -254,6 +254,10 @@ def similarity_groups(docs: DataFrame, size: int = 5, percent: int = 80, id_col:
         grams = map_slices(wanted.select("text"), _parted(size), "cls long, part int, grams array<long>")
         return stored(_similar(pairs, stored(grams, "fragments"), percent), "similar")
 
+    def linked(groups: DataFrame, pairs: DataFrame) -> DataFrame:
+        more = similar(pairs)
+        return groups if more.isEmpty() else merged(groups, more)
+
     facts = heads.select("cls", "n", "sketch")
 
     def pairs_of(joined: DataFrame) -> DataFrame:
@@ -278,7 +282,7 @@ def similarity_groups(docs: DataFrame, size: int = 5, percent: int = 80, id_col:
     near = pairs_of(near)
     one = some_of(near, 1)
     groups = components(similar(one))
-    groups = merged(groups, similar(still_apart(near, one, groups)))
+    groups = linked(groups, still_apart(near, one, groups))
 
     possible = _may_start("x", "y", percent) & _may_be_similar("x", "y", percent)
     for one_per_group in (True, False):
@@ -300,8 +304,8 @@ def similarity_groups(docs: DataFrame, size: int = 5, percent: int = 80, id_col:
             joined = x.join(y, (F.col("x.sign") == F.col("y.sign")) & (F.col("x.component") != F.col("y.component")) & possible)
         cross = pairs_of(joined)
         some = some_of(cross, _PARTNERS)
-        groups = merged(groups, similar(some))
-    groups = merged(groups, similar(still_apart(cross, some, groups)))
+        groups = linked(groups, some)
+    groups = linked(groups, still_apart(cross, some, groups))
 
     least = heads.join(groups, F.col("cls") == F.col("node")).groupBy("component").agg(F.min("id").alias("least"))
     labels = groups.join(least, "component").select(F.col("node").alias("cls"), "least")
