@@ -44,14 +44,14 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFr
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Cut passages of the benchmark out of the text."""
-    found = benchmark_hits(docs, read_input(spark, root, "benchmark"))
+    found = stored(benchmark_hits(docs, read_input(spark, root, "benchmark")), "benchmark-hits")
     clean = found.withColumn("text", without_spans("text", "found_spans"))
     return clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Token ids of each remaining document."""
-    return tokenised(docs, read_tokenizer()).select("doc_id", "ids", F.size("ids").alias("n_tokens"))
+    return stored(tokenised(docs, read_tokenizer()).select("doc_id", "ids", F.size("ids").alias("n_tokens")), "tokens")
 
 
 STAGES = [
