@@ -78,7 +78,7 @@ def pressure_vs_reported_impacts(spark: SparkSession, root: str) -> DataFrame:
     """
     idx = pressure_index(read_input(spark, root, "site_overlays"), HABITAT_SITES)
     impacts, codes, _ = impact_inputs(spark, root)
-    per_code = coded_impacts_df(impacts, code_list_df(codes)).groupBy("SITECODE", "IMPACTCODE").agg(
+    per_code = coded_impacts_df(impacts, code_list_df(codes), ["IMPACT_TYPE", "INTENSITY"]).groupBy("SITECODE", "IMPACTCODE").agg(
         F.max(F.coalesce(F.col("L1_CODE") == F.lit("H"), F.lit(False))).alias("h"),
         F.max((F.col("IMPACT_TYPE") == F.lit("N")) & (F.col("INTENSITY") == F.lit("HIGH"))).alias("nh"),
     )

@@ -4,6 +4,7 @@ import csv
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from ecoframe.plans import emissions, impacts, taxa
 from rows import table
@@ -29,6 +30,16 @@ def test_counts_equal_the_rows_they_stand_for(clean):
     assert [n for _, n in counts] == [1, 100, 1, 2]
 
 
+def test_only_flags_that_matter_split_the_counts(clean):
+    seen, codes, sites = clean
+    found = impacts.impact_counts_df(seen, impacts.code_list_df(codes), sites, ["IMPACT_TYPE"])
+    assert {"OCCURRENCE", "INTENSITY"}.isdisjoint(found.columns)
+    more = seen.union(seen.withColumn("INTENSITY", F.lit("LOW")))
+    found = impacts.impact_counts_df(more, impacts.code_list_df(codes), sites, ["IMPACT_TYPE"])
+    rows = sorted((r["SITECODE"], r["IMPACTCODE"], r["IMPACT_TYPE"], r["n"]) for r in found.collect())
+    assert rows == [("AT9", "A01", "N", 2), ("CZ1", "A01", "N", 200), ("CZ1", "B01", "P", 4), ("CZ2", "A01", "N", 2)]
+
+
 def test_codes_that_occur_together(clean):
     seen, codes, _ = clean
     rows = [tuple(r) for r in impacts.co_occurring_pressures_df(seen, codes).collect()]
